@@ -17,7 +17,7 @@ _DOT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def iso_date(text: Column) -> Column:
     """yyyy-MM-dd text of a real calendar date (outer spaces allowed)."""
     t = F.trim(text)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def int_text(text: Column) -> Column:
@@ -46,4 +46,4 @@ def failed(raw: Column, parsed: Column) -> Column:
 def key_date(message_key: Column) -> Column:
     """The date in a message key's first 8 characters (ddMMyyyy), or NULL."""
     head = F.substring(message_key, 1, 8)
-    return F.when(head.rlike("^[0-9]{8}$"), F.try_to_date(head, F.lit("ddMMyyyy")))
+    return F.when(head.rlike("^[0-9]{8}$"), F.try_to_date(head, "ddMMyyyy"))

@@ -9,8 +9,10 @@ DataFrame. Nothing is collected to the Spark driver except small job reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantflow.plans import cleaning, marts
+from plantflow.operators import checks
+from plantflow.plans import cleaning, marts, quality, reports
 from plantflow.session import new_run_dir
 from plantflow.sources.tables import read_table
 from plantflow.sources.warehouse import Warehouse
@@ -107,3 +109,102 @@ mart_production_efficiency = _mart_job("mart_production_efficiency")
 mart_total_maintenance_by_machine = _mart_job("mart_total_maintenance_by_machine")
 mart_total_value_produced = _mart_job("mart_total_value_produced")
 mart_units_produced_by_machine = _mart_job("mart_units_produced_by_machine")
+
+
+# -- data-quality checks -------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated tax IDs (CPF) in the raw worker table."""
+    return checks.check_unique(read_table(spark, source_dir, "operator_list"), "operator_cpf")
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw facts without a production id."""
+    return checks.check_not_null(read_table(spark, source_dir, "production_list"), "production_id")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned factory branches outside Plant A, B and C."""
+    machines = cleaning.clean_machines(read_table(spark, source_dir, "machine_list"))
+    return checks.check_accepted_values(machines, "factory_branch", quality.ACCEPTED_BRANCHES)
+
+
+def check_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned workers whose e-mail is not a well-formed address."""
+    operators = cleaning.clean_operators(read_table(spark, source_dir, "operator_list"))
+    return checks.check_pattern(operators, "operator_email", quality.EMAIL_PATTERN)
+
+
+def check_scoped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null of units_produced on cleaned facts, only where units_produced > 0."""
+    p = cleaning.clean_production(read_table(spark, source_dir, "production_list"))
+    return checks.check_scoped(p, F.col("units_produced") > 0, checks.check_not_null, "units_produced")
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cleaned tables, then run every declared check on them."""
+    store = _store(spark, "quality_report")
+    cleaned = {name: store.overwrite(name, df) for name, df in _cleaned(spark, source_dir).items()}
+    return store.overwrite("quality_report", quality.quality_report(spark, cleaned))
+
+
+# -- reports ---------------------------------------------------------------------------
+
+
+def orphan_facts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned facts whose machine, worker or status key is NULL or unknown."""
+    c = _cleaned(spark, source_dir)
+    return reports.orphan_facts_report(c["clean_production"], c["clean_machines"], c["clean_operators"], c["clean_status"])
+
+
+def duplicate_production_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated production ids in the raw facts, and whether copies disagree."""
+    return reports.duplicate_production_report(read_table(spark, source_dir, "production_list"))
+
+
+def dimension_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated ids in the raw dimension tables with their distinct versions."""
+    return reports.dimension_conflicts(
+        read_table(spark, source_dir, "machine_list"),
+        read_table(spark, source_dir, "operator_list"),
+        read_table(spark, source_dir, "status_table"),
+    )
+
+
+def _facts_and(name: str, *dims: str):
+    builder = getattr(reports, name)
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        c = _cleaned(spark, source_dir)
+        return builder(c["clean_production"], *[c[d] for d in dims])
+
+    job.__name__ = name
+    job.__doc__ = builder.__doc__
+    return job
+
+
+machine_monthly_summary = _facts_and("machine_monthly_summary", "clean_machines")
+branch_daily_summary = _facts_and("branch_daily_summary", "clean_machines")
+operator_output = _facts_and("operator_output", "clean_operators")
+status_by_branch = _facts_and("status_by_branch", "clean_machines", "clean_status")
+maintenance_rate_by_machine = _facts_and("maintenance_rate_by_machine")
+efficiency_by_branch = _facts_and("efficiency_by_branch", "clean_machines")
+branch_monthly_maintenance = _facts_and("branch_monthly_maintenance", "clean_machines")
+approx_distinct_operators_by_machine = _facts_and("approx_distinct_operators_by_machine")
+approx_value_quantiles_by_branch = _facts_and("approx_value_quantiles_by_branch", "clean_machines")
+
+
+def approx_distinct_ids_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw facts per production date with an estimate of distinct production ids."""
+    return reports.approx_distinct_ids_by_day(read_table(spark, source_dir, "production_list"))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing date, records that arrived more than 14 days after production."""
+    return reports.late_arrivals_report(read_table(spark, source_dir, "landed_records"))
+
+
+def key_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Message keys landed more than once."""
+    return reports.key_replacements(read_table(spark, source_dir, "landed_records"))

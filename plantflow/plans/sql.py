@@ -180,3 +180,225 @@ SELECT m.machine_name, CAST(sum(p.units_produced) AS BIGINT) AS units_produced_b
 FROM pm p LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
 GROUP BY m.machine_name
 """
+
+# -- checks -------------------------------------------------------------------------
+
+CHECK_UNIQUE = """
+SELECT CAST(operator_cpf AS VARCHAR) AS unique_field, CAST(count(*) AS BIGINT) AS n_records
+FROM operator_list WHERE operator_cpf IS NOT NULL
+GROUP BY operator_cpf HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL = "SELECT * FROM production_list WHERE production_id IS NULL"
+
+CHECK_ACCEPTED_VALUES = CLEANED + """
+SELECT factory_branch AS value_field, CAST(count(*) AS BIGINT) AS n_records
+FROM clean_machines
+WHERE factory_branch IS NOT NULL AND factory_branch NOT IN ('Plant A', 'Plant B', 'Plant C')
+GROUP BY factory_branch
+"""
+
+CHECK_PATTERN = CLEANED + """
+SELECT * FROM clean_operators
+WHERE operator_email IS NOT NULL
+  AND NOT regexp_full_match(operator_email, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}$')
+"""
+
+CHECK_SCOPED = CLEANED + """
+SELECT * FROM clean_production WHERE units_produced > 0 AND units_produced IS NULL
+"""
+
+
+def _unique_sql(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'unique' AS check_name, "
+        f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+        f"GROUP BY {col} HAVING count(*) > 1)) AS failures"
+    )
+
+
+def _not_null_sql(table: str, col: str, scope: str = "true") -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'not_null' AS check_name, "
+        f"(SELECT count(*) FROM {table} WHERE {col} IS NULL AND coalesce({scope}, false)) AS failures"
+    )
+
+
+def _regex_sql(table: str, col: str, pattern: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'match_regex' AS check_name, "
+        f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND NOT regexp_full_match({col}, '{pattern}')) AS failures"
+    )
+
+
+_CPF = r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$"
+_EMAIL = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+
+QUALITY_REPORT = CLEANED + """,
+checks AS (
+""" + "\nUNION ALL ".join(
+    [
+        _unique_sql("clean_production", "production_id"),
+        _not_null_sql("clean_production", "production_id"),
+        _not_null_sql("clean_production", "units_produced", "units_produced > 0"),
+        _unique_sql("clean_status", "status_id"),
+        _not_null_sql("clean_status", "status_id"),
+        _not_null_sql("clean_status", "status_description"),
+        _unique_sql("clean_machines", "machine_id"),
+        _not_null_sql("clean_machines", "machine_id"),
+        "SELECT 'clean_machines', 'factory_branch', 'accepted_values', (SELECT count(DISTINCT factory_branch) "
+        "FROM clean_machines WHERE factory_branch NOT IN ('Plant A', 'Plant B', 'Plant C'))",
+        _unique_sql("clean_operators", "operator_id"),
+        _not_null_sql("clean_operators", "operator_id"),
+        _unique_sql("clean_operators", "operator_cpf"),
+        _not_null_sql("clean_operators", "operator_cpf"),
+        _regex_sql("clean_operators", "operator_cpf", _CPF),
+        _unique_sql("clean_operators", "operator_phone"),
+        _not_null_sql("clean_operators", "operator_phone"),
+        _unique_sql("clean_operators", "operator_email"),
+        _not_null_sql("clean_operators", "operator_email"),
+        _regex_sql("clean_operators", "operator_email", _EMAIL),
+    ]
+) + """)
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status
+FROM checks
+"""
+
+# -- reports ---------------------------------------------------------------------------
+
+
+def _orphan_sql(label: str, key: str, dim: str, dim_key: str) -> str:
+    return f"""
+SELECT '{label}' AS dimension,
+       CAST(count(*) FILTER (WHERE p.{key} IS NULL) AS BIGINT) AS null_key_facts,
+       CAST(count(*) FILTER (WHERE p.{key} IS NOT NULL AND d.{dim_key} IS NULL) AS BIGINT) AS orphan_facts,
+       CAST(count(DISTINCT p.{key}) FILTER (WHERE p.{key} IS NOT NULL AND d.{dim_key} IS NULL) AS BIGINT) AS orphan_keys
+FROM clean_production p LEFT JOIN (SELECT DISTINCT {dim_key} FROM {dim}) d ON p.{key} = d.{dim_key}
+"""
+
+
+ORPHAN_FACTS_REPORT = CLEANED + " UNION ALL ".join(
+    [
+        _orphan_sql("machine", "machine_id", "clean_machines", "machine_id"),
+        _orphan_sql("operator", "operator_id", "clean_operators", "operator_id"),
+        _orphan_sql("status", "production_status", "clean_status", "status_id"),
+    ]
+)
+
+DUPLICATE_PRODUCTION_REPORT = """
+WITH v AS (SELECT production_id, count(*) AS copies FROM production_list WHERE production_id IS NOT NULL
+           GROUP BY ALL_COLUMNS)
+SELECT production_id, CAST(sum(copies) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions,
+       count(*) > 1 AS conflicting
+FROM v GROUP BY production_id HAVING sum(copies) > 1
+""".replace(
+    "GROUP BY ALL_COLUMNS",
+    "GROUP BY production_id, machine_id, operator_id, production_date, production_value, production_status, "
+    "units_produced, maintenance, maintenance_time, maintenance_cost",
+)
+
+
+def _conflict_sql(table: str, key: str, cols: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS id_value, CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(count(*) AS BIGINT) AS n_versions
+FROM (SELECT {key}, count(*) AS copies FROM {table} WHERE {key} IS NOT NULL GROUP BY {cols})
+GROUP BY {key} HAVING sum(copies) > 1
+"""
+
+
+DIMENSION_CONFLICTS = " UNION ALL ".join(
+    [
+        _conflict_sql("machine_list", "machine_id", "machine_id, machine_name, factory_branch"),
+        _conflict_sql(
+            "operator_list", "operator_id", "operator_id, operator_name, operator_cpf, operator_phone, operator_email"
+        ),
+        _conflict_sql("status_table", "status_id", "status_id, status_description"),
+    ]
+)
+
+MACHINE_MONTHLY_SUMMARY = CLEANED + f"""
+SELECT p.machine_id, p.year, p.month, any_value(m.machine_name) AS machine_name,
+       any_value(m.factory_branch) AS factory_branch,
+       CAST(count(*) AS BIGINT) AS facts, CAST(sum(p.units_produced) AS BIGINT) AS units,
+       {_money_sum_2('p.production_value')} AS value,
+       CAST(count(*) FILTER (WHERE p.maintenance) AS BIGINT) AS maintenance_events,
+       CAST(sum({_cents('p.maintenance_cost')}) FILTER (WHERE p.maintenance) AS DOUBLE) / 100 AS maintenance_cost,
+       CAST(sum(p.maintenance_time) FILTER (WHERE p.maintenance) AS BIGINT) AS maintenance_minutes
+FROM clean_production p LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
+GROUP BY p.machine_id, p.year, p.month
+"""
+
+BRANCH_DAILY_SUMMARY = CLEANED + f"""
+SELECT m.factory_branch, p.production_date, CAST(count(*) AS BIGINT) AS facts,
+       CAST(sum(p.units_produced) AS BIGINT) AS units, {_money_sum_2('p.production_value')} AS value
+FROM clean_production p LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
+GROUP BY m.factory_branch, p.production_date
+"""
+
+OPERATOR_OUTPUT = CLEANED + f"""
+SELECT p.operator_id, any_value(o.operator_name) AS operator_name, CAST(count(*) AS BIGINT) AS facts,
+       CAST(sum(p.units_produced) AS BIGINT) AS units, {_money_sum_2('p.production_value')} AS value
+FROM clean_production p LEFT JOIN clean_operators o ON p.operator_id = o.operator_id
+GROUP BY p.operator_id
+"""
+
+STATUS_BY_BRANCH = CLEANED + """
+SELECT m.factory_branch, s.status_description, CAST(count(*) AS BIGINT) AS facts
+FROM clean_production p
+LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
+LEFT JOIN clean_status s ON p.production_status = s.status_id
+GROUP BY m.factory_branch, s.status_description
+"""
+
+MAINTENANCE_RATE_BY_MACHINE = CLEANED + f"""
+SELECT machine_id, CAST(count(*) AS BIGINT) AS facts, CAST(count(maintenance) AS BIGINT) AS known,
+       CAST(count(*) FILTER (WHERE maintenance) AS BIGINT) AS maintenance_events,
+       {_round_ratio("count(*) FILTER (WHERE maintenance)", "count(maintenance)", 4)} AS maintenance_rate
+FROM clean_production GROUP BY machine_id
+"""
+
+EFFICIENCY_BY_BRANCH = CLEANED + f"""
+SELECT m.factory_branch,
+       {_round_ratio("100 * sum(p.units_produced)", f"sum({_cents('p.production_value')})", 3)} AS production_efficiency
+FROM clean_production p LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
+GROUP BY m.factory_branch
+"""
+
+BRANCH_MONTHLY_MAINTENANCE = CLEANED + f"""
+SELECT m.factory_branch, p.year, p.month, CAST(count(*) AS BIGINT) AS maintenance_events,
+       {_money_sum_2('p.maintenance_cost')} AS maintenance_cost
+FROM pm p LEFT JOIN clean_machines m ON p.machine_id = m.machine_id
+GROUP BY m.factory_branch, p.year, p.month
+"""
+
+LATE_ARRIVALS_REPORT = """
+WITH r AS (
+  SELECT ingest_date,
+         CASE WHEN regexp_full_match(trim(production_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(trim(production_date), '%Y-%m-%d')::DATE END AS d
+  FROM landed_records)
+SELECT ingest_date, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE d IS NULL) AS BIGINT) AS bad_dates,
+       CAST(count(*) FILTER (WHERE ingest_date - d > 14) AS BIGINT) AS late_records,
+       CAST(count(*) FILTER (WHERE ingest_date - d < 0) AS BIGINT) AS early_records,
+       CAST(max(ingest_date - d) AS INTEGER) AS max_lag_days
+FROM r GROUP BY ingest_date
+"""
+
+KEY_REPLACEMENTS = """
+WITH l AS (
+  SELECT message_key, kafka_offset, count(*) AS n,
+         bool_or(contains(regexp_extract(file_name, '[^/]*$'), 'processed')) AS processed
+  FROM landed_records GROUP BY message_key, kafka_offset),
+k AS (
+  SELECT message_key, count(*) AS landings, max(kafka_offset) AS latest_offset,
+         arg_max(n, kafka_offset) AS latest_records, sum(n) AS all_records,
+         arg_max(processed, kafka_offset) AS latest_processed
+  FROM l GROUP BY message_key)
+SELECT message_key, CAST(landings AS BIGINT) AS landings, latest_offset,
+       CAST(latest_records AS BIGINT) AS latest_records,
+       CAST(all_records - latest_records AS BIGINT) AS earlier_records, latest_processed
+FROM k WHERE landings > 1
+"""
