@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow import schemas
 from plantflow.operators import checks
 from plantflow.plans import cleaning, marts, quality, reports
+from plantflow.plans.refresh import refresh_tables as refresh_all
+from plantflow.sources import landing, messages, seeds
 from plantflow.session import new_run_dir
 from plantflow.sources.tables import read_table
 from plantflow.sources.warehouse import Warehouse
@@ -208,3 +211,108 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Message keys landed more than once."""
     return reports.key_replacements(read_table(spark, source_dir, "landed_records"))
+
+
+
+# -- messages and the landing zone --------------------------------------------------------
+
+
+def decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per record of every well-formed message of the topic."""
+    return messages.decode_messages(read_table(spark, source_dir, "raw_messages"))
+
+
+def message_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the messages that cannot be landed, with the reason."""
+    rejects = messages.message_rejects(read_table(spark, source_dir, "raw_messages"))
+    return _store(spark, "message_rejects").overwrite("message_rejects", rejects)
+
+
+def conform_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed records typed as raw facts, each marked with its first failing column."""
+    return landing.conform_records(read_table(spark, source_dir, "landed_records"))
+
+
+def land_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the topic's valid records by key date and return the landing zone."""
+    path = _store(spark, "land_records").path("landing")
+    landing.land_records(messages.landable_records(read_table(spark, source_dir, "raw_messages")), path)
+    return landing.read_landing(spark, path).drop("file_name")
+
+
+def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending landed records of each key's latest landing."""
+    return landing.latest_per_key(read_table(spark, source_dir, "landed_records"))
+
+
+def scan_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed records of the latest landing date and the 14 days before it."""
+    landed = read_table(spark, source_dir, "landed_records")
+    return landing.scan_lookback(landed, landing.latest_ingest_date(landed))
+
+
+def load_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load of the landing zone: rows of files not loaded before.
+
+    The rows are stored downstream first; only then are their files recorded,
+    so a second run over the same files reads nothing.
+    """
+    store = _store(spark, "load_new_files")
+    ledger = landing.FileLedger(store)
+    rows = ledger.unloaded(read_table(spark, source_dir, "landed_records"))
+    store.append_batch("new_rows", rows, "run-1")
+    ledger.record(rows, "run-1")
+    return store.read_batch("new_rows", "run-1", schemas.LANDED_RECORDS)
+
+
+def _loaded_store(spark: SparkSession, source_dir: str, label: str):
+    store = _store(spark, label)
+    seeds.bootstrap_tables(spark, store, {n: read_table(spark, source_dir, n) for n in schemas.RAW_TABLES})
+    landed = read_table(spark, source_dir, "landed_records")
+    as_of = landing.latest_ingest_date(landed)
+    appended = landing.load_to_raw(store, landed, as_of, f"landing-{as_of}")
+    return store, appended
+
+
+def load_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows appended to the raw facts from the 15 days up to the latest landing."""
+    return _loaded_store(spark, source_dir, "load_to_raw")[1]
+
+
+def append_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw fact table after appending the latest 15 days of landings."""
+    store, _ = _loaded_store(spark, source_dir, "append_facts")
+    return store.read("production_list", schemas.PRODUCTION_LIST)
+
+
+def bootstrap_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed a new store's four raw tables from the given tables."""
+    store = _store(spark, "bootstrap_tables")
+    return seeds.bootstrap_tables(spark, store, {n: read_table(spark, source_dir, n) for n in schemas.RAW_TABLES})
+
+
+def refresh_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed a new store from the given tables and rebuild every derived table."""
+    store = _store(spark, "refresh_tables")
+    seeds.bootstrap_tables(spark, store, {n: read_table(spark, source_dir, n) for n in schemas.RAW_TABLES})
+    return refresh_all(spark, store)
+
+
+def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the worker table as CSV and return what the files hold."""
+    path = _store(spark, "export_csv").path("operator_list_csv")
+    seeds.export_csv(read_table(spark, source_dir, "operator_list"), path, "overwrite")
+    return seeds.read_csv(spark, path, schemas.OPERATOR_LIST)
+
+
+def read_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the dimensions from the source folder, else from CSV exports."""
+    csv_dir = _store(spark, "read_with_fallback").path("csv")
+    _, report = seeds.read_with_fallback(spark, lambda n: read_table(spark, source_dir, n), csv_dir)
+    return report
+
+
+def publish_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack the raw facts into topic messages and store them as a topic-shaped table."""
+    out = messages.publish_batches(read_table(spark, source_dir, "production_list"))
+    return _store(spark, "publish_batches").overwrite("topic", out)

@@ -79,6 +79,11 @@ class Warehouse:
             raise RuntimeError(f"could not commit batch {batch_id} of {name}")
         return True
 
+    def read_batch(self, name: str, batch_id: str, schema: T.StructType) -> DataFrame:
+        """The rows of one committed batch."""
+        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
+        return df
+
     def batches(self, name: str) -> list[str]:
         """Ids of the committed batches of a batch-appended table."""
         if not self.exists(name):
