@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from plantflow import schemas
 from plantflow.operators import checks
 from plantflow.plans import cleaning, marts, quality, reports
+from plantflow.plans.refresh import CLEANERS as CLEANED_TABLES
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.sources import landing, messages, seeds
+from plantflow.streaming import ingest, monitors, topic
 from plantflow.session import new_run_dir
 from plantflow.sources.tables import read_table
 from plantflow.sources.warehouse import Warehouse
@@ -316,3 +318,83 @@ def publish_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack the raw facts into topic messages and store them as a topic-shaped table."""
     out = messages.publish_batches(read_table(spark, source_dir, "production_list"))
     return _store(spark, "publish_batches").overwrite("topic", out)
+
+
+# -- streaming -------------------------------------------------------------------------------
+
+
+def _archive(spark: SparkSession, source_dir: str, store: Warehouse) -> topic.TopicSource:
+    """Replay the given topic messages through a topic archive of 400-message segments."""
+    path = store.path("topic_archive")
+    topic.archive_topic(read_table(spark, source_dir, "raw_messages"), path)
+    return topic.TopicSource.archive(path)
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def read_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the topic in batches of at most 400 messages; return what was delivered."""
+    store = _store(spark, "read_messages")
+    source = _archive(spark, source_dir, store)
+    out = store.path("messages")
+    _await(ingest.read_messages(spark, source, out, store.path("_checkpoints/messages")))
+    return spark.read.parquet(out).select(*ingest.RAW_COLUMNS)
+
+
+STREAM_INGEST_COLUMNS = schemas.DECODED_FIELDS.fieldNames() + [
+    "message_key", "kafka_partition", "kafka_offset", "record_index", "ingest_date",
+]
+
+
+def _ingest(spark: SparkSession, source_dir: str, store: Warehouse) -> str:
+    source = _archive(spark, source_dir, store)
+    landing_path = store.path("landing")
+    _await(*ingest.stream_ingest(spark, source, landing_path, store.path("message_rejects"), store.path("_checkpoints/ingest")))
+    return landing_path
+
+
+def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic as a stream and return the landed records."""
+    store = _store(spark, "stream_ingest")
+    landing_path = _ingest(spark, source_dir, store)
+    return spark.read.parquet(landing_path).select(*STREAM_INGEST_COLUMNS)
+
+
+def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the topic, load it into the raw facts and rebuild every derived table.
+
+    The load date is the latest valid key date in the topic. Returns the row
+    count of the four raw tables and the eighteen derived tables.
+    """
+    store = _store(spark, "stream_refresh")
+    seeds.bootstrap_tables(spark, store, {n: read_table(spark, source_dir, n) for n in schemas.RAW_TABLES})
+    raw = read_table(spark, source_dir, "raw_messages")
+    as_of = messages.classify(raw).agg(F.max("ingest_date")).first()[0]
+    landing_path = _ingest(spark, source_dir, store)
+    _await(ingest.load_landing_stream(spark, store, landing_path, store.path("_checkpoints/load"), as_of))
+    names = list(schemas.RAW_TABLES) + list(CLEANED_TABLES) + marts.MART_NAMES + ["quality_report"]
+    counts = [(n, store.read(n).count()) for n in names]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _monitor(name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        store = _store(spark, name)
+        source = _archive(spark, source_dir, store)
+        path = store.path(name)
+        _await(monitors.run_monitor(spark, name, source, path, store.path(f"_checkpoints/{name}")))
+        return monitors.current_totals(spark, name, path)
+
+    job.__name__ = name
+    job.__doc__ = f"Run the {name} monitor over the whole topic and return its latest totals."
+    return job
+
+
+stream_arrivals_by_day = _monitor("stream_arrivals_by_day")
+stream_machine_activity = _monitor("stream_machine_activity")
+stream_reject_counts = _monitor("stream_reject_counts")

@@ -106,3 +106,15 @@ DECODED_COLUMNS = (
     + DECODED_FIELDS.fieldNames()
     + ["kafka_partition", "kafka_offset", "record_index"]
 )
+
+# Files of the landing zone written by the consumer (ingest_date is the folder).
+LANDING_FILES = T.StructType(
+    [T.StructField("message_key", T.StringType())]
+    + DECODED_FIELDS.fields
+    + [
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("record_index", T.IntegerType()),
+        T.StructField("ingest_date", T.DateType()),
+    ]
+)

@@ -22,7 +22,7 @@ _FIELDS = [
 
 CLASSIFIED = """
 WITH m0 AS (
-  SELECT partition AS kafka_partition, "offset" AS kafka_offset, key, value,
+  SELECT partition AS kafka_partition, "offset" AS kafka_offset, key, value, timestamp,
          try(decode(key)) AS key_text, try(decode(value)) AS value_text
   FROM raw_messages),
 m1 AS (
