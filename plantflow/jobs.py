@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantflow import schemas
 from plantflow.operators import checks
-from plantflow.plans import cleaning, marts, quality, reports
+from plantflow.plans import cleaning, marts, quality, reports, risk
 from plantflow.plans.refresh import CLEANERS as CLEANED_TABLES
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.sources import landing, messages, seeds
@@ -200,6 +200,14 @@ approx_distinct_operators_by_machine = _facts_and("approx_distinct_operators_by_
 approx_value_quantiles_by_branch = _facts_and("approx_value_quantiles_by_branch", "clean_machines")
 
 
+def maintenance_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a maintenance classifier on cleaned facts and score every machine."""
+    c = _cleaned(spark, source_dir)
+    store = _store(spark, "maintenance_risk_scores")
+    facts = store.overwrite("clean_production", c["clean_production"])
+    return store.overwrite("maintenance_risk_scores", risk.maintenance_risk_scores(facts, c["clean_machines"]))
+
+
 def approx_distinct_ids_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw facts per production date with an estimate of distinct production ids."""
     return reports.approx_distinct_ids_by_day(read_table(spark, source_dir, "production_list"))
