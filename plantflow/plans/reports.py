@@ -185,20 +185,22 @@ def branch_monthly_maintenance(p: DataFrame, machines: DataFrame) -> DataFrame:
 
 # -- approximate statistics ----------------------------------------------------------
 
-# Relative standard deviations of the distinct-count sketches. They are set
-# well inside the accepted error (5% and 2%) so that every group, not just
-# the typical one, meets it.
-OPERATORS_RSD = 0.01
-IDS_RSD = 0.004
+# Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+# which count exactly while a group's sketch is still small and then switch to
+# HyperLogLog with relative standard error about 1.04 / sqrt(2 ** lg_k):
+# 0.8% for workers (allowed error 5%) and 0.4% for ids (allowed error 2%).
+# Sketches merge map-side, so a group's rows never meet in one task.
+OPERATORS_LG_K = 14
+IDS_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_operators_by_machine(p: DataFrame) -> DataFrame:
-    """Per machine id: facts and an estimate of distinct workers (HyperLogLog++)."""
+    """Per machine id: facts and an estimate of distinct workers."""
     return p.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.approx_count_distinct("operator_id", OPERATORS_RSD).alias("distinct_operators"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("operator_id", OPERATORS_LG_K)).alias("distinct_operators"),
     )
 
 
@@ -223,7 +225,7 @@ def approx_distinct_ids_by_day(production_list: DataFrame) -> DataFrame:
     """Per production date of the raw facts: rows and estimated distinct ids."""
     return production_list.groupBy("production_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("production_id", IDS_RSD).alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("production_id", IDS_LG_K)).alias("distinct_ids"),
     )
 
 
