@@ -42,31 +42,44 @@ def classify(messages: DataFrame) -> DataFrame:
     """Per message: position, key text, unquoted key, key date, parsed body and reason.
 
     ``reason`` is NULL for a message that can be landed and for a NULL value.
-    ``body`` is set only for a valid array of objects.
+    ``body`` is set only for a valid array of objects. The body is parsed in
+    a projection of its own and every later step refers to that one result,
+    so each message is parsed once.
     """
     key_text = _text(F.col("key"))
     value_text = _text(F.col("value"))
     key_is_string = F.is_valid_utf8(key_text) & key_text.rlike(_JSON_STRING)
-    message_key = F.when(key_is_string, F.get_json_object(key_text, "$"))
-    parsed = F.from_json(value_text, schemas.WIRE_BODY_TEXT, _STRICT_JSON)
-    bracketed = value_text.rlike(r"^[ \t\n\r]*\[") & value_text.rlike(r"\][ \t\n\r]*$")
-    is_array = (
-        F.is_valid_utf8(value_text)
-        & bracketed
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda r: r.isNull())
-    )
-    staged = messages.select(
+    parsed = messages.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp"),
         F.col("key").isNull().alias("_null_key"),
         F.col("value").isNull().alias("_null_value"),
         key_text.alias("raw_key"),
-        message_key.alias("message_key"),
-        F.when(is_array, parsed).alias("body"),
+        F.when(key_is_string, F.get_json_object(key_text, "$")).alias("message_key"),
         value_text.alias("_value_text"),
-    ).withColumn("ingest_date", key_date(F.col("message_key")))
+        F.from_json(value_text, schemas.WIRE_BODY_TEXT, _STRICT_JSON).alias("_parsed"),
+    )
+    text = F.col("_value_text")
+    is_array = (
+        F.is_valid_utf8(text)
+        & text.rlike(r"^[ \t\n\r]*\[")
+        & text.rlike(r"\][ \t\n\r]*$")
+        & F.col("_parsed").isNotNull()
+        & ~F.exists("_parsed", lambda r: r.isNull())
+    )
+    staged = parsed.select(
+        "kafka_partition",
+        "kafka_offset",
+        "timestamp",
+        "_null_key",
+        "_null_value",
+        "raw_key",
+        "message_key",
+        key_date(F.col("message_key")).alias("ingest_date"),
+        F.when(is_array, F.col("_parsed")).alias("body"),
+        "_value_text",
+    )
     valid_json = F.is_valid_utf8(F.col("_value_text")) & F.try_parse_json(F.col("_value_text")).isNotNull()
     reason = (
         F.when(F.col("_null_value"), F.lit(None).cast("string"))
@@ -79,10 +92,18 @@ def classify(messages: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_null_key", "_null_value", "_value_text")
 
 
-def _explode(classified: DataFrame) -> DataFrame:
-    """One row per record of each parsed body, typed as the landing zone stores it."""
+def _explode(classified: DataFrame, keep: Column) -> DataFrame:
+    """One row per record of the bodies of messages where ``keep`` holds.
+
+    Messages are selected by exploding a body that is NULL for the others,
+    rather than by a filter, so the parse is not repeated in a filter below.
+    """
     rows = classified.select(
-        "message_key", "kafka_partition", "kafka_offset", "ingest_date", F.posexplode("body").alias("record_index", "r")
+        "message_key",
+        "kafka_partition",
+        "kafka_offset",
+        "ingest_date",
+        F.posexplode(F.when(keep, F.col("body"))).alias("record_index", "r"),
     )
     f = {name: F.col(f"r.{name}") for name in schemas.FACT_COLUMNS}
     return rows.select(
@@ -109,14 +130,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The key's date is not checked here; see ``landable_records``.
     """
-    classified = classify(messages).where(F.col("body").isNotNull() & F.col("message_key").isNotNull())
-    return _explode(classified).drop("ingest_date")
+    return _explode(classify(messages), F.col("message_key").isNotNull()).drop("ingest_date")
 
 
 def landable_records(messages: DataFrame) -> DataFrame:
     """Records of valid messages whose key carries a real date, with ``ingest_date``."""
-    classified = classify(messages).where(F.col("reason").isNull() & F.col("body").isNotNull())
-    return _explode(classified)
+    return _explode(classify(messages), F.col("reason").isNull())
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
