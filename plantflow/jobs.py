@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plantflow import schemas
 from plantflow.operators import checks
 from plantflow.plans import cleaning, marts, quality, reports, risk
-from plantflow.plans.refresh import CLEANERS as CLEANED_TABLES
+from plantflow.plans.refresh import REPORT_TABLE as REFRESH_REPORT
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.sources import landing, messages, seeds
 from plantflow.streaming import ingest, monitors, topic
@@ -385,9 +385,10 @@ def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     as_of = messages.classify(raw).agg(F.max("ingest_date")).first()[0]
     landing_path = _ingest(spark, source_dir, store)
     _await(ingest.load_landing_stream(spark, store, landing_path, store.path("_checkpoints/load"), as_of))
-    names = list(schemas.RAW_TABLES) + list(CLEANED_TABLES) + marts.MART_NAMES + ["quality_report"]
-    counts = [(n, store.read(n).count()) for n in names]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    raw_counts = spark.createDataFrame(
+        [(n, store.read(n).count()) for n in schemas.RAW_TABLES], "table_name string, row_count bigint"
+    )
+    return raw_counts.unionByName(store.read(REFRESH_REPORT))
 
 
 def _monitor(name: str):

@@ -9,6 +9,7 @@ quality report runs last; its failures only warn.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from plantflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORT_TABLE = "refresh_report"
+
 CLEANERS = {
     "clean_production": ("production_list", cleaning.clean_production),
     "clean_machines": ("machine_list", cleaning.clean_machines),
@@ -27,23 +30,28 @@ CLEANERS = {
 }
 
 
-def refresh_tables(spark: SparkSession, store: Warehouse) -> DataFrame:
+def refresh_tables(spark: SparkSession, store: Warehouse, parallel_writes: int = 4) -> DataFrame:
     """Overwrite the 4 cleaned tables, 13 marts and the quality report.
 
-    Returns ``table_name, row_count`` for the 18 written tables.
+    Returns ``table_name, row_count`` for the 18 written tables, also stored
+    as the ``refresh_report`` table.
     """
     written: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
     for name, (raw, cleaner) in CLEANERS.items():
-        written[name] = store.overwrite(name, cleaner(store.read(raw, schemas.RAW_TABLES[raw])))
+        written[name], counts[name] = store.overwrite_counted(name, cleaner(store.read(raw, schemas.RAW_TABLES[raw])))
     built = marts.build_marts(
         written["clean_production"], written["clean_machines"], written["clean_operators"], written["clean_status"]
     )
-    for name, df in built.items():
-        written[name] = store.overwrite(name, df)
-    report = store.overwrite("quality_report", quality.quality_report(spark, written))
+    # The marts only read the stored cleaned tables, so their jobs can run
+    # side by side; Spark schedules the tasks of concurrent jobs together.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        done = dict(zip(built, pool.map(lambda item: store.overwrite_counted(*item), built.items())))
+    for name, (df, n) in done.items():
+        written[name], counts[name] = df, n
+    report, counts["quality_report"] = store.overwrite_counted("quality_report", quality.quality_report(spark, written))
     warned = report.where(F.col("status") == "warn").select("table_name", "column_name", "check_name", "failures")
     for row in warned.collect():
         log.warning("quality check %s.%s %s: %d failures", *row)
-    written["quality_report"] = report
-    counts = [(name, df.count()) for name, df in written.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    report = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    return store.overwrite(REPORT_TABLE, report.coalesce(1))

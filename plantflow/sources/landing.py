@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,12 +153,17 @@ def load_to_raw(
     not appended twice. Returns the rows of this batch as stored.
     """
     ledger = FileLedger(store)
-    candidates = ledger.unloaded(scan_lookback(landed, as_of, days))
-    typed = conform_records(latest_per_key(candidates))
-    good = typed.where(F.col("bad_column").isNull()).select(*schemas.FACT_COLUMNS)
-    store.append_batch("production_list", good, batch_id)
-    store.append_batch("load_rejects", typed.where(F.col("bad_column").isNotNull()), batch_id)
-    ledger.record(candidates, batch_id)
+    # Both are used more than once below; keep them rather than rescan the landing zone.
+    candidates = ledger.unloaded(scan_lookback(landed, as_of, days)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = conform_records(latest_per_key(candidates)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = typed.where(F.col("bad_column").isNull()).select(*schemas.FACT_COLUMNS)
+        store.append_batch("production_list", good, batch_id)
+        store.append_batch("load_rejects", typed.where(F.col("bad_column").isNotNull()), batch_id)
+        ledger.record(candidates, batch_id)
+    finally:
+        typed.unpersist()
+        candidates.unpersist()
     return store.read_batch("production_list", batch_id, schemas.PRODUCTION_LIST)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
@@ -60,6 +61,16 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def overwrite_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """``overwrite`` that also returns the number of rows written.
+
+        The count is observed while the rows are written, so the stored table
+        is not read again.
+        """
+        seen = Observation(f"rows_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)), int(seen.get["rows"])
+
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
@@ -81,8 +92,7 @@ class Warehouse:
 
     def read_batch(self, name: str, batch_id: str, schema: T.StructType) -> DataFrame:
         """The rows of one committed batch."""
-        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
-        return df
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
     def batches(self, name: str) -> list[str]:
         """Ids of the committed batches of a batch-appended table."""
