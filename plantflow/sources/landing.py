@@ -34,8 +34,15 @@ def land_records(records: DataFrame, path: str) -> None:
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The landing zone with the date from its folders and each row's file path."""
-    df = spark.read.parquet(path)
+    """The landing zone with the date from its folders and each row's file path.
+
+    Files written at different times may differ in columns; their schemas are
+    merged by name, and a column a file lacks reads as NULL.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    for c in LANDED_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(schemas.LANDING_FILES[c].dataType))
     return df.select(*LANDED_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
 
 

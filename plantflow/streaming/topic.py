@@ -58,3 +58,18 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         .option("maxOffsetsPerTrigger", source.max_per_batch)
         .load()
     )
+
+
+def send_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC, **options: str) -> None:
+    """Publish ``key``/``value`` messages (see ``publish_batches``) to a Kafka topic.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .options(**options)
+        .save()
+    )

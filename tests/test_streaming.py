@@ -77,3 +77,52 @@ def test_monitor_totals_survive_restart_without_double_counting(spark):
         F.count(F.lit(1)).alias("records"), F.sum("units_produced").alias("units"), F.sum("production_value").alias("value")
     )
     assert live == {r["machine_id"]: (r["records"], r["units"], r["value"]) for r in batch.collect()}
+
+
+def _landing_rows(spark, root, n):
+    msgs = _messages(spark, n)
+    topic.archive_topic(msgs, f"{root}/archive", max_per_file=4)
+    source = topic.TopicSource.archive(f"{root}/archive")
+    for q in ingest.stream_ingest(spark, source, f"{root}/landing", f"{root}/rejects", f"{root}/cp"):
+        _run(q)
+    return msgs
+
+
+def test_streaming_load_keeps_out_of_window_rows_and_restarts_cleanly(spark):
+    from datetime import date
+
+    from plantflow.sources.warehouse import Warehouse
+
+    root = tempfile.mkdtemp(prefix="plantflow-stream-")
+    _landing_rows(spark, root, 14)
+    store = Warehouse(spark, f"{root}/store")
+    as_of = date(2025, 3, 5)  # keys are dated 1 to 9 March 2025
+
+    def load():
+        _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp-load", as_of, refresh=False))
+
+    load()
+    loaded = store.read("production_list", schemas.PRODUCTION_LIST).count()
+    late = store.read("late_landings").select("ingest_date").distinct().collect()
+    assert loaded > 0 and late and all(r["ingest_date"] > as_of for r in late)
+    load()  # a restart with no new files appends nothing
+    assert store.read("production_list", schemas.PRODUCTION_LIST).count() == loaded
+    from plantflow.sources import landing
+
+    window = landing.read_landing(spark, f"{root}/landing").where(F.col("ingest_date") <= F.lit(as_of))
+    assert loaded == landing.latest_per_key(window).count() < window.count()
+
+
+def test_landing_reads_files_with_different_columns(spark):
+    from plantflow.sources import landing
+
+    root = tempfile.mkdtemp(prefix="plantflow-landing-")
+    msgs = _messages(spark, 6)
+    records = messages.landable_records(msgs)
+    landing.land_records(records, f"{root}/landing")
+    records.drop("machine_id").withColumn("extra", F.lit(1)).write.mode("append").partitionBy(
+        "ingest_date"
+    ).parquet(f"{root}/landing")
+    back = landing.read_landing(spark, f"{root}/landing")
+    assert back.count() == 2 * records.count()
+    assert back.where(F.col("machine_id").isNull()).count() == records.count()
