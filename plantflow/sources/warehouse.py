@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
@@ -62,14 +61,12 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def overwrite_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """``overwrite`` that also returns the number of rows written.
+        """``overwrite`` that also returns the number of rows stored.
 
-        The count is observed while the rows are written, so the stored table
-        is not read again.
+        The count reads only the Parquet footers' row counts, not the data.
         """
-        seen = Observation(f"rows_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)), int(seen.get["rows"])
+        stored = self.overwrite(name, df)
+        return stored, stored.count()
 
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
