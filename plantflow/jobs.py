@@ -81,20 +81,29 @@ clean_status = _clean_job("clean_status", "status_table", cleaning.clean_status)
 # -- marts ------------------------------------------------------------------------
 
 
+# The cleaned dimensions each mart reads besides the cleaned facts, in argument order.
+MART_DIMENSIONS = {
+    "mart_production": ("clean_machines", "clean_operators", "clean_status"),
+    "mart_produced_by_date": (),
+    "mart_cost_maintenance_by_date": (),
+    "mart_count_status": ("clean_status",),
+    "mart_machine_cost": ("clean_machines",),
+    "mart_machine_count": ("clean_machines",),
+    "mart_avg_produced_by_day": (),
+    "mart_produced_by_branch": ("clean_machines",),
+    "mart_produced_by_operator": ("clean_operators",),
+    "mart_production_efficiency": (),
+    "mart_total_maintenance_by_machine": ("clean_machines",),
+    "mart_total_value_produced": (),
+    "mart_units_produced_by_machine": ("clean_machines",),
+}
+
+
 def _mart_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         c = _cleaned(spark, source_dir)
-        p, m, o, s = c["clean_production"], c["clean_machines"], c["clean_operators"], c["clean_status"]
-        builder = getattr(marts, name)
-        args = {
-            "mart_production": (p, m, o, s),
-            "mart_count_status": (p, s),
-            "mart_produced_by_operator": (p, o),
-        }.get(name)
-        if args is None:
-            params = builder.__code__.co_varnames[: builder.__code__.co_argcount]
-            args = (p, m) if "machines" in params else (p,)
-        return _store(spark, name).overwrite(name, builder(*args))
+        mart = getattr(marts, name)(c["clean_production"], *[c[d] for d in MART_DIMENSIONS[name]])
+        return _store(spark, name).overwrite(name, mart)
 
     job.__name__ = name
     job.__doc__ = f"Build, store and return {name}: {getattr(marts, name).__doc__.splitlines()[0]}"
