@@ -7,7 +7,6 @@ import tempfile
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from plantflow import schemas
 from plantflow.sources import landing, seeds
