@@ -145,3 +145,14 @@ def test_efficiency_is_null_without_value(spark):
     empty = spark.createDataFrame([], schemas.PRODUCTION_LIST)
     rows = marts.mart_production_efficiency(cleaning.clean_production(empty)).collect()
     assert len(rows) == 1 and rows[0]["production_efficiency"] is None
+
+
+def test_scoping_never_adds_failures(spark, cleaned):
+    from plantflow.operators import checks
+
+    p = cleaned[0]
+    scope = F.col("units_produced") > 10
+    scoped = checks.check_scoped(p, scope, checks.check_not_null, "maintenance_time")
+    unscoped = checks.check_not_null(p, "maintenance_time")
+    assert scoped.count() <= unscoped.count()
+    assert sorted(scoped.collect(), key=str) == sorted(unscoped.where(scope).collect(), key=str)
