@@ -8,7 +8,9 @@ from plantflow.plans import marts
 from plantflow.plans import sql as model_sql
 from plantflow.sources import sql as ingest_sql
 
-READ_MESSAGES = 'SELECT key, value, topic, partition, "offset", timestamp FROM raw_messages'
+READ_MESSAGES = """
+SELECT key, value, topic, partition, "offset", timezone('UTC', timestamp) AS timestamp FROM raw_messages
+"""
 
 STREAM_INGEST = f"""
 SELECT production_id, machine_id, operator_id, production_date, production_value, production_status,
@@ -34,7 +36,7 @@ GROUP BY machine_id
 """
 
 STREAM_REJECT_COUNTS = ingest_sql.CLASSIFIED + """
-SELECT reason, CAST(count(*) AS BIGINT) AS rejects, max(timestamp) AS last_offset_time
+SELECT reason, CAST(count(*) AS BIGINT) AS rejects, timezone('UTC', max(timestamp)) AS last_offset_time
 FROM classified WHERE reason IS NOT NULL GROUP BY reason
 """
 
