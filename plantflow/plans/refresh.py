@@ -38,17 +38,21 @@ def refresh_tables(spark: SparkSession, store: Warehouse, parallel_writes: int =
     """
     written: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
-    for name, (raw, cleaner) in CLEANERS.items():
-        written[name], counts[name] = store.overwrite_counted(name, cleaner(store.read(raw, schemas.RAW_TABLES[raw])))
-    built = marts.build_marts(
-        written["clean_production"], written["clean_machines"], written["clean_operators"], written["clean_status"]
+
+    def write_all(tables: dict[str, DataFrame]) -> None:
+        # Tables of one layer only read the layer below, so their jobs can run
+        # side by side; Spark schedules the tasks of concurrent jobs together.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            done = dict(zip(tables, pool.map(lambda item: store.overwrite_counted(*item), tables.items())))
+        for name, (df, n) in done.items():
+            written[name], counts[name] = df, n
+
+    write_all({name: cleaner(store.read(raw, schemas.RAW_TABLES[raw])) for name, (raw, cleaner) in CLEANERS.items()})
+    write_all(
+        marts.build_marts(
+            written["clean_production"], written["clean_machines"], written["clean_operators"], written["clean_status"]
+        )
     )
-    # The marts only read the stored cleaned tables, so their jobs can run
-    # side by side; Spark schedules the tasks of concurrent jobs together.
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        done = dict(zip(built, pool.map(lambda item: store.overwrite_counted(*item), built.items())))
-    for name, (df, n) in done.items():
-        written[name], counts[name] = df, n
     report, counts["quality_report"] = store.overwrite_counted("quality_report", quality.quality_report(spark, written))
     warned = report.where(F.col("status") == "warn").select("table_name", "column_name", "check_name", "failures")
     for row in warned.collect():
