@@ -227,6 +227,12 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrivals_report(read_table(spark, source_dir, "landed_records"))
 
 
+def load_rejects_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing date and failing column, landed records that cannot be typed."""
+    landed = read_table(spark, source_dir, "landed_records")
+    return reports.load_rejects_report(landing.conform_records(landed, keep=("ingest_date",)))
+
+
 def key_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Message keys landed more than once."""
     return reports.key_replacements(read_table(spark, source_dir, "landed_records"))

@@ -268,3 +268,19 @@ def key_replacements(landed: DataFrame) -> DataFrame:
         (F.col("all_records") - F.col("latest_records")).alias("earlier_records"),
         "latest_processed",
     )
+
+
+def load_rejects_report(conformed: DataFrame) -> DataFrame:
+    """Per landing date and failing column: records that cannot be typed.
+
+    ``conformed`` is ``conform_records`` output with ``ingest_date`` kept.
+    ``records`` counts the rejected rows, ``messages`` the distinct message
+    keys they came in, ``sample_production_id`` the smallest affected id, so a
+    producer's faulty batch can be found.
+    """
+    bad = conformed.where(F.col("bad_column").isNotNull())
+    return bad.groupBy("ingest_date", "bad_column").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("message_key").alias("messages"),
+        F.min("production_id").alias("sample_production_id"),
+    )

@@ -82,12 +82,13 @@ def latest_per_key(landed: DataFrame) -> DataFrame:
 TYPED_ORDER = ["production_date", "production_status", "units_produced", "maintenance_time", "maintenance_cost"]
 
 
-def conform_records(landed: DataFrame) -> DataFrame:
+def conform_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type landed records by column name as the raw fact table's columns.
 
     A value that cannot be converted becomes NULL and ``bad_column`` names the
     first such column (in ``TYPED_ORDER``); ``bad_column`` is NULL otherwise.
-    ``message_key`` and ``kafka_offset`` are carried along.
+    ``message_key`` and ``kafka_offset`` are carried along, and so are the
+    landing columns named in ``keep``.
     """
     raw = {c: F.col(c) for c in TYPED_ORDER}
     typed = {
@@ -100,6 +101,7 @@ def conform_records(landed: DataFrame) -> DataFrame:
     bad = F.lit(None).cast("string")
     for c in reversed(TYPED_ORDER):
         bad = F.when(failed(raw[c], typed[c]), F.lit(c)).otherwise(bad)
+    carried = [c for c in keep if c in landed.columns]
     return landed.select(
         "production_id",
         "machine_id",
@@ -114,6 +116,7 @@ def conform_records(landed: DataFrame) -> DataFrame:
         "message_key",
         "kafka_offset",
         bad.alias("bad_column"),
+        *carried,
     )
 
 

@@ -106,11 +106,11 @@ SELECT * FROM landed_records WHERE ingest_date BETWEEN {AS_OF} - 14 AND {AS_OF}
 LOAD_NEW_FILES = PENDING
 
 
-def _conform(source: str) -> str:
+def _conform(source: str, carry: str = "") -> str:
     return f"""
 SELECT production_id, machine_id, operator_id, d AS production_date, CAST(production_value AS DOUBLE) AS production_value,
        s AS production_status, u AS units_produced, maintenance, t AS maintenance_time, c AS maintenance_cost,
-       message_key, kafka_offset,
+       message_key, kafka_offset, {carry}
        CASE WHEN production_date IS NOT NULL AND d IS NULL THEN 'production_date'
             WHEN production_status IS NOT NULL AND s IS NULL THEN 'production_status'
             WHEN units_produced IS NOT NULL AND u IS NULL THEN 'units_produced'
@@ -133,6 +133,13 @@ FROM (
 
 CONFORM_RECORDS = _conform("landed_records")
 
+LOAD_REJECTS_REPORT = f"""
+WITH t AS ({_conform("landed_records", carry="ingest_date,")})
+SELECT ingest_date, bad_column, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT message_key) AS BIGINT) AS messages, min(production_id) AS sample_production_id
+FROM t WHERE bad_column IS NOT NULL GROUP BY ingest_date, bad_column
+"""
+
 _FACTS = ", ".join(_FIELDS)
 
 LOAD_TO_RAW = f"""
