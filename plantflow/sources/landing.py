@@ -25,12 +25,24 @@ LANDED_COLUMNS = schemas.DECODED_COLUMNS + ["ingest_date"]
 # -- landing ----------------------------------------------------------------------------
 
 
+def cluster_by_date(records: DataFrame) -> DataFrame:
+    """Group records of one landing date into few tasks before writing.
+
+    A rebalance lets adaptive execution size the write tasks: small dates are
+    coalesced into one file, and a date holding a large share of the records
+    is split over several tasks instead of landing in one.
+    """
+    return records.hint("rebalance", "ingest_date")
+
+
 def land_records(records: DataFrame, path: str) -> None:
     """Append records (with ``ingest_date``) to the landing zone at ``path``.
 
-    No shuffle: each task writes its own files into the date folders it holds.
+    Records are clustered by date first (``cluster_by_date``), so a backfill
+    spanning many dates writes a few files per date rather than one per task
+    and date.
     """
-    records.select(*LANDED_COLUMNS).write.mode("append").partitionBy("ingest_date").parquet(path)
+    cluster_by_date(records.select(*LANDED_COLUMNS)).write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_ingest(
     key, reason) go to their own Parquet table. Neither stops on bad input.
     """
     stream = read_topic(spark, source)
-    records = messages.landable_records(stream).select(*landing.LANDED_COLUMNS)
+    records = landing.cluster_by_date(messages.landable_records(stream).select(*landing.LANDED_COLUMNS))
     landed = (
         records.writeStream.format("parquet")
         .option("path", landing_path)
