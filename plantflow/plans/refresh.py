@@ -9,7 +9,6 @@ quality report runs last; its failures only warn.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +39,8 @@ def refresh_tables(spark: SparkSession, store: Warehouse, parallel_writes: int =
     counts: dict[str, int] = {}
 
     def write_all(tables: dict[str, DataFrame]) -> None:
-        # Tables of one layer only read the layer below, so their jobs can run
-        # side by side; Spark schedules the tasks of concurrent jobs together.
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            done = dict(zip(tables, pool.map(lambda item: store.overwrite_counted(*item), tables.items())))
-        for name, (df, n) in done.items():
+        # Tables of one layer only read the layer below, so they are written together.
+        for name, (df, n) in store.overwrite_all(tables, parallel_writes).items():
             written[name], counts[name] = df, n
 
     write_all({name: cleaner(store.read(raw, schemas.RAW_TABLES[raw])) for name, (raw, cleaner) in CLEANERS.items()})

@@ -10,6 +10,7 @@ id finds its partition present and writes nothing.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -68,6 +69,16 @@ class Warehouse:
         stored = self.overwrite(name, df)
         return stored, stored.count()
 
+    def overwrite_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, tuple[DataFrame, int]]:
+        """``overwrite_counted`` for several independent tables at once.
+
+        The writes are submitted from a small thread pool so Spark runs their
+        jobs side by side; the tables must not read one another.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            done = pool.map(lambda item: self.overwrite_counted(*item), tables.items())
+            return dict(zip(tables, done))
+
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
