@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,7 +84,7 @@ def load_landing_stream(
     store: Warehouse,
     landing_path: str,
     checkpoint: str,
-    as_of: dt.date,
+    as_of: dt.date | None = None,
     refresh: bool = True,
     available_now: bool = True,
     interval: str = "30 seconds",
@@ -96,6 +97,7 @@ def load_landing_stream(
     checkpoint tag and the micro-batch id, so a replayed batch appends nothing
     twice. Rows landed outside the lookback window of ``as_of`` would never be
     revisited, so they are kept in ``late_landings`` instead of being dropped.
+    With ``as_of=None`` each micro-batch uses the current UTC date.
     """
     tag = _checkpoint_tag(checkpoint)
     stream = (
@@ -106,10 +108,15 @@ def load_landing_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         bid = f"{tag}-{batch_id}"
-        window_start = as_of - dt.timedelta(days=landing.LOOKBACK_DAYS - 1)
-        outside = batch.where(~F.col("ingest_date").between(F.lit(window_start), F.lit(as_of)))
-        store.append_batch("late_landings", outside, bid)
-        landing.load_to_raw(store, batch, as_of, bid)
+        day = as_of or dt.datetime.now(dt.timezone.utc).date()
+        window_start = day - dt.timedelta(days=landing.LOOKBACK_DAYS - 1)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outside = batch.where(~F.col("ingest_date").between(F.lit(window_start), F.lit(day)))
+            store.append_batch("late_landings", outside, bid)
+            landing.load_to_raw(store, batch, day, bid)
+        finally:
+            batch.unpersist()
         if refresh:
             refresh_tables(spark, store)
 
