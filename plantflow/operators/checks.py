@@ -41,14 +41,20 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -
     )
 
 
-def pattern_failure(column: str, pattern: str) -> Column:
-    """True for a non-NULL value that does not match ``pattern`` in full."""
-    return F.col(column).isNotNull() & ~full_match(F.col(column), pattern)
+def pattern_failure(column: str, pattern: str, nulls_fail: bool = False) -> Column:
+    """True for a value that does not match ``pattern`` in full.
+
+    NULL passes unless ``nulls_fail``; a not-null check usually covers it.
+    """
+    c = F.col(column)
+    if nulls_fail:
+        return c.isNull() | ~full_match(c, pattern)
+    return c.isNotNull() & ~full_match(c, pattern)
 
 
-def check_pattern(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Every row whose non-NULL value does not match the pattern in full."""
-    return df.where(pattern_failure(column, pattern))
+def check_pattern(df: DataFrame, column: str, pattern: str, nulls_fail: bool = False) -> DataFrame:
+    """Every row whose value does not match the pattern in full (NULL passes by default)."""
+    return df.where(pattern_failure(column, pattern, nulls_fail))
 
 
 def check_scoped(

@@ -33,10 +33,11 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "pla
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:  # no SparkContext on this client (Spark Connect)
+        found = None
+    return found or spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,7 +45,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None) or _checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         root = tempfile.mkdtemp(prefix="plantflow-")
         spark.sparkContext.setCheckpointDir(root)
         return root

@@ -51,3 +51,11 @@ def test_full_match_rejects_trailing_newline(spark):
 
 def test_base_name(spark):
     assert _one(spark, base_name, "kafka/05032025/processed_x.parquet") == "processed_x.parquet"
+
+
+def test_pattern_check_null_option(spark):
+    from plantflow.operators.checks import check_pattern
+
+    df = spark.createDataFrame([("ab",), (None,), ("a1",)], "s string")
+    assert check_pattern(df, "s", "^[a-z]+$").count() == 1
+    assert check_pattern(df, "s", "^[a-z]+$", nulls_fail=True).count() == 2
