@@ -15,6 +15,7 @@ FACTS = [
     (None, None, None, None, None, None, None, None, None, None),
     ("p3", "m2", "o2", date(2024, 12, 31), 0.1, 3, 0, False, 0, 0.0),
     ("p4", "m3", "o3", date(2025, 1, 1), 1e-7, -2, 2**31 - 1, None, -5, 12345678.901),
+    ("p5", "m3", "o3", date(2025, 1, 2), float("nan"), 1, 1, True, 1, 0.5),
 ]
 
 
