@@ -160,7 +160,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the cleaned tables, then run every declared check on them."""
     store = _store(spark, "quality_report")
     cleaned = {name: df for name, (df, _) in store.overwrite_all(_cleaned(spark, source_dir)).items()}
-    return store.overwrite("quality_report", quality.quality_report(spark, cleaned))
+    return store.overwrite("quality_report", quality.quality_report(cleaned))
 
 
 # -- reports ---------------------------------------------------------------------------

@@ -1,20 +1,18 @@
 """The quality report: every declared check on the cleaned tables.
 
 Failures only warn. The report has one row per declared check with the
-number of failures and ``status`` 'pass' or 'warn'. Row checks (not-null,
-pattern) of a table are counted in a single aggregation pass; all unique
-checks of a table share one shuffle, by exploding the checked columns into
-(column, value) pairs and counting each pair with map-side combining.
+number of failures and ``status`` 'pass' or 'warn'. All checks of a table are
+answered from one scan and one shuffle (see ``_table_failures``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.operators.checks import pattern_failure
+from plantflow.functions.text import full_match
 
 # Accepted factory branches.
 ACCEPTED_BRANCHES = ["Plant A", "Plant B", "Plant C"]
@@ -59,92 +57,66 @@ DECLARED_CHECKS: list[Check] = [
 REPORT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "status"]
 
 
-def _row_check_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    """One pass over ``df`` counting failures of its not-null and pattern checks."""
-    row_checks = [c for c in checks if c.kind in ("not_null", "match_regex")]
-    if not row_checks:
-        return None
-    counts = []
-    for i, c in enumerate(row_checks):
+def _lane(check: Check) -> tuple[str, str | None]:
+    """The values a check reads: its column, restricted to its scope."""
+    return (check.column, check.scope)
+
+
+def _table_failures(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Failures of all checks on one table, from one scan and one shuffle.
+
+    Each row is exploded into one (lane, value) pair per lane whose scope it
+    satisfies, and the pairs are counted per distinct value with map-side
+    combining. From those counts: not-null failures are the NULL group's rows,
+    unique failures the non-NULL groups with more than one row,
+    accepted-values failures the non-NULL groups outside the list, and pattern
+    failures the rows of non-NULL groups that do not match (so each distinct
+    value is matched once).
+    """
+    lanes = list(dict.fromkeys(_lane(c) for c in checks))
+    entries = []
+    for i, (column, scope) in enumerate(lanes):
+        entry = F.struct(F.lit(i).alias("lane"), F.col(column).cast("string").alias("v"))
+        if scope:
+            entry = F.when(F.coalesce(F.expr(scope), F.lit(False)), entry)
+        entries.append(entry)
+    pairs = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    counted = pairs.groupBy("lane", "v").agg(F.count(F.lit(1)).alias("n"))
+
+    present = F.col("v").isNotNull()
+    per_check = []
+    for c in checks:
         if c.kind == "not_null":
-            failing = F.col(c.column).isNull()
+            failing, measure = ~present, F.col("n")
+        elif c.kind == "unique":
+            failing, measure = present & (F.col("n") > 1), F.lit(1)
+        elif c.kind == "accepted_values":
+            failing, measure = present & ~F.col("v").isin(list(c.values)), F.lit(1)
         else:
-            failing = pattern_failure(c.column, c.pattern)
-        if c.scope:
-            failing = failing & F.coalesce(F.expr(c.scope), F.lit(False))
-        counts.append(F.count_if(failing).alias(f"c{i}"))
-    one_row = df.agg(*counts)
-    pairs = F.array(
+            failing, measure = present & ~full_match(F.col("v"), c.pattern), F.col("n")
+        in_lane = F.col("lane") == lanes.index(_lane(c))
+        per_check.append(F.sum(F.when(in_lane & failing, measure)).alias(f"c{len(per_check)}"))
+    totals = counted.agg(*per_check)
+    named = F.array(
         *[
-            F.struct(F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"), F.col(f"c{i}").alias("failures"))
-            for i, c in enumerate(row_checks)
-        ]
-    )
-    return one_row.select(F.inline(pairs)).select(F.lit(table).alias("table_name"), "column_name", "check_name", "failures")
-
-
-def _unique_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    """All unique checks of ``df`` in one shuffle."""
-    cols = [c.column for c in checks if c.kind == "unique"]
-    if not cols:
-        return None
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])
-    repeated = (
-        df.select(F.inline(pairs))
-        .where(F.col("v").isNotNull())
-        .groupBy("column_name", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-    )
-    return repeated.groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(table).alias("table_name"), "column_name", F.lit("unique").alias("check_name"), "failures"
-    )
-
-
-def _accepted_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    parts = []
-    for c in checks:
-        if c.kind != "accepted_values":
-            continue
-        bad = df.where(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)))
-        parts.append(
-            bad.agg(F.count_distinct(F.col(c.column)).alias("failures")).select(
-                F.lit(table).alias("table_name"),
+            F.struct(
                 F.lit(c.column).alias("column_name"),
-                F.lit("accepted_values").alias("check_name"),
-                "failures",
+                F.lit(c.kind).alias("check_name"),
+                F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("failures"),
             )
-        )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for i, c in enumerate(checks)
+        ]
+    )
+    return totals.select(F.inline(named)).select(F.lit(table).alias("table_name"), "*")
 
 
-def quality_report(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
     """One row per declared check: table_name, column_name, check_name, failures, status."""
-    found = []
-    for table in dict.fromkeys(c.table for c in checks):
-        mine = [c for c in checks if c.table == table]
-        df = tables[table]
-        for part in (_row_check_counts(table, df, mine), _unique_counts(table, df, mine), _accepted_counts(table, df, mine)):
-            if part is not None:
-                found.append(part)
+    found = [
+        _table_failures(table, tables[table], [c for c in checks if c.table == table])
+        for table in dict.fromkeys(c.table for c in checks)
+    ]
     failures = found[0]
     for part in found[1:]:
         failures = failures.unionByName(part)
-    declared = spark.createDataFrame(
-        [(c.table, c.column, c.kind, i) for i, c in enumerate(checks)],
-        "table_name string, column_name string, check_name string, ord int",
-    )
-    joined = declared.join(failures, ["table_name", "column_name", "check_name"], "left")
-    n = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "table_name",
-        "column_name",
-        "check_name",
-        n.alias("failures"),
-        F.when(n == 0, F.lit("pass")).otherwise(F.lit("warn")).alias("status"),
-    )
+    return failures.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("warn")))

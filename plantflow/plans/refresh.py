@@ -49,7 +49,7 @@ def refresh_tables(spark: SparkSession, store: Warehouse, parallel_writes: int =
             written["clean_production"], written["clean_machines"], written["clean_operators"], written["clean_status"]
         )
     )
-    report, counts["quality_report"] = store.overwrite_counted("quality_report", quality.quality_report(spark, written))
+    report, counts["quality_report"] = store.overwrite_counted("quality_report", quality.quality_report(written))
     warned = report.where(F.col("status") == "warn").select("table_name", "column_name", "check_name", "failures")
     for row in warned.collect():
         log.warning("quality check %s.%s %s: %d failures", *row)

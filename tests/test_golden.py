@@ -125,7 +125,7 @@ def test_marts(cleaned):
 def test_quality_report(spark, cleaned):
     p, m, o, s = cleaned
     tables = {"clean_production": p, "clean_machines": m, "clean_operators": o, "clean_status": s}
-    rows = quality.quality_report(spark, tables).collect()
+    rows = quality.quality_report(tables).collect()
     assert len(rows) == 19
     warned = {(r["column_name"], r["check_name"]) for r in rows if r["status"] == "warn"}
     assert warned == {
