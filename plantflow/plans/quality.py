@@ -54,8 +54,6 @@ DECLARED_CHECKS: list[Check] = [
     Check("clean_operators", "operator_email", "match_regex", pattern=EMAIL_PATTERN),
 ]
 
-REPORT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "status"]
-
 
 def _lane(check: Check) -> tuple[str, str | None]:
     """The values a check reads: its column, restricted to its scope."""
