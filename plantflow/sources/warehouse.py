@@ -102,14 +102,18 @@ class Warehouse:
         """The rows of one committed batch."""
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
-    def batches(self, name: str) -> list[str]:
-        """Ids of the committed batches of a batch-appended table."""
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """Values of a folder-partition column present in table ``name``."""
         if not self.exists(name):
             return []
         fs, p = self._fs_path(self.path(name))
-        prefix = f"{BATCH_COLUMN}="
+        prefix = f"{column}="
         return sorted(
             s.getPath().getName()[len(prefix):]
             for s in fs.listStatus(p)
             if s.isDirectory() and s.getPath().getName().startswith(prefix)
         )
+
+    def batches(self, name: str) -> list[str]:
+        """Ids of the committed batches of a batch-appended table."""
+        return self.partition_values(name, BATCH_COLUMN)

@@ -2,10 +2,15 @@
 
 Each monitor is a streaming aggregation in update mode: after every
 micro-batch the groups it changed are written as that batch's update to
-``<path>/batch_id=<n>`` (overwritten on replay, so idempotent). The current
-totals are, per group, the row of its latest update (``current_totals``).
-State lives in the query's checkpoint and survives restarts; it holds one
-row per group (dates, machines or reasons), not per message.
+``<path>/updates/batch_id=<n>`` (overwritten on replay, so idempotent). The
+current totals are, per group, the row of its latest update
+(``current_totals``). State lives in the query's checkpoint and survives
+restarts; it holds one row per group (dates, machines or reasons), not per
+message.
+
+Updates accumulate with every batch. ``snapshot_totals`` writes the current
+totals once to ``<path>/snapshots/upto=<n>``; from then on ``current_totals``
+reads that snapshot and only the updates after batch ``n``.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantflow.functions.money import exact_sum, rounded
 from plantflow.sources import messages
+from plantflow.sources.warehouse import Warehouse
 from plantflow.streaming.topic import TopicSource, read_topic
 
 BAD_BODY_REASONS = ["bad_json", "not_array"]
@@ -75,7 +81,7 @@ def run_monitor(
     totals = build(read_topic(spark, source))
 
     def write_update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/updates/batch_id={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -86,17 +92,48 @@ def run_monitor(
     return writer.start()
 
 
+def _latest(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
+    return latest.select(*keys, "v.*")
+
+
+def _all_updates(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Latest snapshot (if any) plus the updates written after it, with batch ids."""
+    store = Warehouse(spark, path)
+    updates = spark.read.parquet(store.path("updates"))
+    snapshots = [int(v) for v in store.partition_values("snapshots", "upto")]
+    if not snapshots:
+        return updates
+    upto = max(snapshots)
+    snap = spark.read.parquet(f"{store.path('snapshots')}/upto={upto}")
+    return snap.unionByName(updates.where(F.col("batch_id") > upto))
+
+
 def current_totals(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The latest totals of monitor ``name``: per group, its most recent update."""
     _, keys = MONITORS[name]
-    updates = spark.read.parquet(path)
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    out = latest.select(*keys, "v.*")
+    out = _latest(_all_updates(spark, name, path), keys).drop("batch_id")
     if "value_exact" in out.columns:
         out = out.select(*keys, "records", "units", rounded(F.col("value_exact"), 2).alias("value"), "last_ingest_date")
     return out
 
 
+def snapshot_totals(spark: SparkSession, name: str, path: str) -> int:
+    """Store the current totals (unrounded) so later reads skip older updates.
+
+    Returns the last batch id the snapshot covers. Nothing is deleted.
+    """
+    _, keys = MONITORS[name]
+    merged = _all_updates(spark, name, path)
+    upto = merged.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    _latest(merged, keys).withColumn("batch_id", F.lit(upto).cast("int")).write.mode("overwrite").parquet(
+        f"{path}/snapshots/upto={upto}"
+    )
+    return int(upto)
+
+
 def monitor_columns(name: str) -> Sequence[str]:
     return MONITORS[name][1]

@@ -126,3 +126,20 @@ def test_landing_reads_files_with_different_columns(spark):
     back = landing.read_landing(spark, f"{root}/landing")
     assert back.count() == 2 * records.count()
     assert back.where(F.col("machine_id").isNull()).count() == records.count()
+
+
+def test_monitor_snapshot_keeps_totals(spark):
+    root = tempfile.mkdtemp(prefix="plantflow-stream-")
+    archive = f"{root}/archive"
+    topic.archive_topic(_messages(spark, 6), archive, max_per_file=2)
+    source = topic.TopicSource.archive(archive, max_per_batch=2)
+    name = "stream_arrivals_by_day"
+    _run(monitors.run_monitor(spark, name, source, f"{root}/m", f"{root}/cp"))
+    before = sorted(monitors.current_totals(spark, name, f"{root}/m").collect())
+    upto = monitors.snapshot_totals(spark, name, f"{root}/m")
+    assert upto >= 0
+    assert sorted(monitors.current_totals(spark, name, f"{root}/m").collect()) == before
+    topic.archive_topic(_messages(spark, 6, start=6), archive, max_per_file=2)
+    _run(monitors.run_monitor(spark, name, source, f"{root}/m", f"{root}/cp"))
+    after = {r["ingest_date"]: r["messages"] for r in monitors.current_totals(spark, name, f"{root}/m").collect()}
+    assert sum(after.values()) == messages.classify(_messages(spark, 12)).where(F.col("ingest_date").isNotNull()).count()
