@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,10 +51,19 @@ class Warehouse:
         return df
 
     def is_empty(self, name: str) -> bool:
-        """True when the table is missing or has no rows (reads at most one row)."""
+        """True when the table is missing or has no rows (reads at most one row).
+
+        A folder holding no data files, such as one left with only an
+        unfinished staging folder, counts as empty.
+        """
         if not self.exists(name):
             return True
-        return self.spark.read.parquet(self.path(name)).isEmpty()
+        try:
+            return self.spark.read.parquet(self.path(name)).isEmpty()
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return True
+            raise
 
     # -- writes ------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:

@@ -167,3 +167,12 @@ def test_read_with_fallback_uses_csv_for_all_when_primary_fails(spark):
     assert got == {"machine_list": ("csv", 1), "operator_list": ("csv", 1), "status_table": ("csv", 2)}
     with pytest.raises(Exception):
         seeds.read_with_fallback(spark, primary, f"{folder}/nowhere")
+
+
+def test_table_with_only_an_unfinished_staging_folder_counts_as_empty(spark, store):
+    facts = spark.createDataFrame([("p1", "m1", "o1", AS_OF, 1.0, 1, 1, True, 1, 1.0)], schemas.PRODUCTION_LIST)
+    facts.write.parquet(f"{store.path('production_list')}/_staging/crashed-run")
+    assert store.is_empty("production_list")
+    store.append_batch("production_list", facts, "b1")
+    assert not store.is_empty("production_list")
+    assert store.read("production_list").count() == 1
