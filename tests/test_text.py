@@ -1,4 +1,7 @@
-"""Text rules: trimming, title-casing, digits, full-match patterns."""
+"""Text rules: trimming, title-casing, digits, full-match patterns.
+
+Names, phone numbers and e-mail addresses below are made up for the test.
+"""
 
 import unicodedata
 
