@@ -9,7 +9,7 @@ restarts; it holds one row per group (dates, machines or reasons), not per
 message.
 
 Updates accumulate with every batch. ``snapshot_totals`` writes the current
-totals once to ``<path>/snapshots/upto=<n>``; from then on ``current_totals``
+totals once to ``<path>/snapshots/load_batch=<n>``; from then on ``current_totals``
 reads that snapshot and only the updates after batch ``n``.
 """
 
@@ -23,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantflow.functions.money import exact_sum, rounded
 from plantflow.sources import messages
-from plantflow.sources.warehouse import Warehouse
+from plantflow.sources.warehouse import BATCH_COLUMN, Warehouse
 from plantflow.streaming.topic import TopicSource, read_topic
 
 BAD_BODY_REASONS = ["bad_json", "not_array"]
+SNAPSHOTS = "snapshots"
 
 
 def arrivals_by_day(stream: DataFrame) -> DataFrame:
@@ -102,11 +103,11 @@ def _all_updates(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Latest snapshot (if any) plus the updates written after it, with batch ids."""
     store = Warehouse(spark, path)
     updates = spark.read.parquet(store.path("updates"))
-    snapshots = [int(v) for v in store.partition_values("snapshots", "upto")]
+    snapshots = [int(v) for v in store.batches(SNAPSHOTS)]
     if not snapshots:
         return updates
     upto = max(snapshots)
-    snap = spark.read.parquet(f"{store.path('snapshots')}/upto={upto}")
+    snap = spark.read.parquet(f"{store.path(SNAPSHOTS)}/{BATCH_COLUMN}={upto}")
     return snap.unionByName(updates.where(F.col("batch_id") > upto))
 
 
@@ -122,16 +123,16 @@ def current_totals(spark: SparkSession, name: str, path: str) -> DataFrame:
 def snapshot_totals(spark: SparkSession, name: str, path: str) -> int:
     """Store the current totals (unrounded) so later reads skip older updates.
 
-    Returns the last batch id the snapshot covers. Nothing is deleted.
+    The snapshot is committed whole (staged, then renamed into place) and
+    named by the last batch id it covers, which is returned. Nothing is deleted.
     """
     _, keys = MONITORS[name]
     merged = _all_updates(spark, name, path)
     upto = merged.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
-    _latest(merged, keys).withColumn("batch_id", F.lit(upto).cast("int")).write.mode("overwrite").parquet(
-        f"{path}/snapshots/upto={upto}"
-    )
+    snapshot = _latest(merged, keys).withColumn("batch_id", F.lit(upto).cast("int"))
+    Warehouse(spark, path).append_batch(SNAPSHOTS, snapshot, str(upto))
     return int(upto)
 
 
