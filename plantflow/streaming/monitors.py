@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantflow import schemas
 from plantflow.functions.money import exact_sum, rounded
 from plantflow.sources import messages
 from plantflow.sources.warehouse import BATCH_COLUMN, Warehouse
@@ -112,11 +113,20 @@ def _all_updates(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def current_totals(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The latest totals of monitor ``name``: per group, its most recent update."""
-    _, keys = MONITORS[name]
-    out = _latest(_all_updates(spark, name, path), keys).drop("batch_id")
+    """The latest totals of monitor ``name``: per group, its most recent update.
+
+    Before the monitor's first batch the result is empty.
+    """
+    build, keys = MONITORS[name]
+    if not Warehouse(spark, path).exists("updates"):
+        empty = build(spark.createDataFrame([], schemas.RAW_MESSAGES))
+        return _present(empty, keys)
+    return _present(_latest(_all_updates(spark, name, path), keys).drop("batch_id"), keys)
+
+
+def _present(out: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "value_exact" in out.columns:
-        out = out.select(*keys, "records", "units", rounded(F.col("value_exact"), 2).alias("value"), "last_ingest_date")
+        return out.select(*keys, "records", "units", rounded(F.col("value_exact"), 2).alias("value"), "last_ingest_date")
     return out
 
 

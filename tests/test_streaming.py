@@ -143,3 +143,10 @@ def test_monitor_snapshot_keeps_totals(spark):
     _run(monitors.run_monitor(spark, name, source, f"{root}/m", f"{root}/cp"))
     after = {r["ingest_date"]: r["messages"] for r in monitors.current_totals(spark, name, f"{root}/m").collect()}
     assert sum(after.values()) == messages.classify(_messages(spark, 12)).where(F.col("ingest_date").isNotNull()).count()
+
+
+def test_monitor_before_first_batch_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="plantflow-stream-")
+    out = monitors.current_totals(spark, "stream_machine_activity", f"{root}/m")
+    assert out.count() == 0
+    assert out.columns == ["machine_id", "records", "units", "value", "last_ingest_date"]
