@@ -28,8 +28,6 @@ def test_repeated_and_repartitioned_input_changes_no_mart(raw):
     shaken = {n: df.union(df).repartition(7) for n, df in raw.items()}
     _, again = _build(shaken)
     for name in base:
-        if name in ("mart_produced_by_operator", "mart_total_maintenance_by_machine"):
-            continue
         assert_same_rows(again[name].collect(), base[name].collect())
 
 
