@@ -40,6 +40,12 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def ensure(self, name: str) -> str:
+        """Create the folder of ``name`` if it is missing; return its path."""
+        fs, p = self._fs_path(self.path(name))
+        fs.mkdirs(p)
+        return self.path(name)
+
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

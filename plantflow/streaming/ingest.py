@@ -100,6 +100,9 @@ def load_landing_stream(
     With ``as_of=None`` each micro-batch uses the current UTC date.
     """
     tag = _checkpoint_tag(checkpoint)
+    # The stream may start before anything has landed.
+    parent, _, leaf = landing_path.rstrip("/").rpartition("/")
+    Warehouse(spark, parent).ensure(leaf)
     stream = (
         spark.readStream.schema(schemas.LANDING_FILES)
         .parquet(landing_path)

@@ -150,3 +150,17 @@ def test_monitor_before_first_batch_is_empty(spark):
     out = monitors.current_totals(spark, "stream_machine_activity", f"{root}/m")
     assert out.count() == 0
     assert out.columns == ["machine_id", "records", "units", "value", "last_ingest_date"]
+
+
+def test_loader_starts_before_anything_has_landed(spark):
+    from datetime import date
+
+    from plantflow.sources.warehouse import Warehouse
+
+    root = tempfile.mkdtemp(prefix="plantflow-stream-")
+    store = Warehouse(spark, f"{root}/store")
+    _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp", date(2025, 3, 5), refresh=False))
+    assert not store.exists("production_list")
+    _landing_rows(spark, root, 4)
+    _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp", date(2025, 3, 5), refresh=False))
+    assert store.read("production_list", schemas.PRODUCTION_LIST).count() > 0
