@@ -159,8 +159,11 @@ def test_loader_starts_before_anything_has_landed(spark):
 
     root = tempfile.mkdtemp(prefix="plantflow-stream-")
     store = Warehouse(spark, f"{root}/store")
-    _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp", date(2025, 3, 5), refresh=False))
+    def load():
+        _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp-load", date(2025, 3, 5), refresh=False))
+
+    load()
     assert not store.exists("production_list")
     _landing_rows(spark, root, 4)
-    _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp", date(2025, 3, 5), refresh=False))
+    load()
     assert store.read("production_list", schemas.PRODUCTION_LIST).count() > 0
