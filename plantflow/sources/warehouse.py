@@ -20,9 +20,30 @@ BATCH_COLUMN = "load_batch"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables as Parquet folders below ``root``.
+
+    With ``database`` set, every table written is also registered in the
+    session's catalog as an external table ``database.name`` over its folder,
+    so it can be queried with SQL; batch-appended tables are registered with
+    their ``load_batch`` partitions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def _register(self, name: str, partitioned: bool) -> None:
+        if not self.database:
+            return
+        ident = f"`{self.database}`.`{name}`"
+        location = self.path(name).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING parquet LOCATION '{location}'")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {ident}")
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -75,6 +96,7 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's content with ``df`` and return the stored table."""
         df.write.mode("overwrite").parquet(self.path(name))
+        self._register(name, partitioned=False)
         return self.spark.read.parquet(self.path(name))
 
     def overwrite_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
@@ -112,6 +134,7 @@ class Warehouse:
         _, dst = self._fs_path(final)
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not commit batch {batch_id} of {name}")
+        self._register(name, partitioned=True)
         return True
 
     def read_batch(self, name: str, batch_id: str, schema: T.StructType) -> DataFrame:

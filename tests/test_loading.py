@@ -176,3 +176,16 @@ def test_table_with_only_an_unfinished_staging_folder_counts_as_empty(spark, sto
     store.append_batch("production_list", facts, "b1")
     assert not store.is_empty("production_list")
     assert store.read("production_list").count() == 1
+
+
+def test_tables_can_be_registered_for_sql(spark):
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="plantflow-store-"), database="plantflow_test")
+    facts = spark.createDataFrame([("p1", "m1", "o1", AS_OF, 1.0, 1, 1, True, 1, 1.0)], schemas.PRODUCTION_LIST)
+    store.append_batch("production_list", facts, "b1")
+    assert spark.sql("SELECT count(*) FROM plantflow_test.production_list").first()[0] == 1
+    store.append_batch("production_list", facts.union(facts), "b2")
+    assert spark.sql("SELECT count(*) FROM plantflow_test.production_list").first()[0] == 3
+    store.overwrite("summary", facts.groupBy("machine_id").count())
+    assert spark.sql("SELECT `count` FROM plantflow_test.summary").first()[0] == 1
+    store.overwrite("summary", facts.union(facts).groupBy("machine_id").count())
+    assert spark.sql("SELECT `count` FROM plantflow_test.summary").first()[0] == 2
