@@ -79,7 +79,7 @@ def load_seeds(spark: SparkSession, store: Warehouse, seed_paths: Mapping[str, s
     report = []
     for name, schema in schemas.RAW_TABLES.items():
         seed = read_csv(spark, seed_paths[name], schema)
-        stored = store.overwrite(name, seed)
+        stored = store.replace_with_batch(name, seed, "seed")
         report.append((name, stored.count()))
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 

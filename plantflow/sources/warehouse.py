@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
@@ -40,7 +41,12 @@ class Warehouse:
             return
         ident = f"`{self.database}`.`{name}`"
         location = self.path(name).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING parquet LOCATION '{location}'")
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING parquet LOCATION '{location}'")
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return  # no data files yet; the first write with rows registers it
+            raise
         if partitioned:
             self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {ident}")
@@ -69,11 +75,19 @@ class Warehouse:
 
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        df = reader.parquet(self.path(name))
+        """The table's rows; with ``schema``, its columns by name and type.
+
+        With ``schema``, a table that holds no data files reads as empty.
+        """
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException as exc:
+            if schema is not None and "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return self.spark.createDataFrame([], schema)
+            raise
         if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        elif BATCH_COLUMN in df.columns:
+            return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if BATCH_COLUMN in df.columns:
             df = df.drop(BATCH_COLUMN)
         return df
 
@@ -117,6 +131,14 @@ class Warehouse:
             done = pool.map(lambda item: self.overwrite_counted(*item), tables.items())
             return dict(zip(tables, done))
 
+    def replace_with_batch(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
+        """Replace a batch-appended table's content with ``df`` as its only batch."""
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(
+            self.path(name)
+        )
+        self._register(name, partitioned=True)
+        return self.read(name, df.schema)
+
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 

@@ -189,3 +189,19 @@ def test_tables_can_be_registered_for_sql(spark):
     assert spark.sql("SELECT `count` FROM plantflow_test.summary").first()[0] == 1
     store.overwrite("summary", facts.union(facts).groupBy("machine_id").count())
     assert spark.sql("SELECT `count` FROM plantflow_test.summary").first()[0] == 2
+
+
+def test_seeded_table_accepts_later_batches(spark, store):
+    folder = tempfile.mkdtemp(prefix="plantflow-seed-")
+    facts = spark.createDataFrame([("p1", "m1", "o1", AS_OF, 1.0, 1, 1, True, 1, 1.0)], schemas.PRODUCTION_LIST)
+    paths = {}
+    for name, schema in schemas.RAW_TABLES.items():
+        df = facts if name == "production_list" else spark.createDataFrame([], schema)
+        seeds.export_csv(df, f"{folder}/{name}")
+        paths[name] = f"{folder}/{name}"
+    report = {r["table_name"]: r["row_count"] for r in seeds.load_seeds(spark, store, paths).collect()}
+    assert report["production_list"] == 1
+    store.append_batch("production_list", facts, "b1")
+    assert store.read("production_list", schemas.PRODUCTION_LIST).count() == 2
+    seeds.load_seeds(spark, store, paths)  # replaces everything, loaded batches included
+    assert store.read("production_list", schemas.PRODUCTION_LIST).count() == 1
