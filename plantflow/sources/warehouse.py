@@ -77,12 +77,13 @@ class Warehouse:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table's rows; with ``schema``, its columns by name and type.
 
-        With ``schema``, a table that holds no data files reads as empty.
+        With ``schema``, a missing table or one that holds no data files reads
+        as empty, as bootstrapping treats it.
         """
         try:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
-            if schema is not None and "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if schema is not None and ("UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc)):
                 return self.spark.createDataFrame([], schema)
             raise
         if schema is not None:

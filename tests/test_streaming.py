@@ -167,3 +167,47 @@ def test_loader_starts_before_anything_has_landed(spark):
     _landing_rows(spark, root, 4)
     load()
     assert store.read("production_list", schemas.PRODUCTION_LIST).count() > 0
+
+
+def _unique_key_messages(spark, n, start=0):
+    rows = []
+    for i in range(start, start + n):
+        body = json.dumps([{"production_id": f"p{i}-{j}", "machine_id": f"m{i % 3}", "operator_id": "o1",
+                            "units_produced": j + 1, "production_value": 10.5, "production_date": "2025-03-01",
+                            "maintenance": j % 2 == 0, "maintenance_cost": "2.25"} for j in range(3)])
+        key = f'"0{1 + i % 5}032025_10{i:04d}"'
+        rows.append((key.encode(), body.encode(), "factory_production", 0, i, datetime(2025, 3, 5), 0))
+    return spark.createDataFrame(rows, schemas.RAW_MESSAGES)
+
+
+def _refresh_run(spark, root, parts):
+    from datetime import date
+
+    from plantflow.sources.warehouse import Warehouse
+
+    store = Warehouse(spark, f"{root}/store")
+    # Made-up dimensions for the test.
+    store.append_batch("machine_list", spark.createDataFrame(
+        [("m0", "press", "Plant A"), ("m1", "lathe", "Plant B")], schemas.MACHINE_LIST), "seed")
+    store.append_batch("status_table", spark.createDataFrame([(1, "Running")], schemas.STATUS_TABLE), "seed")
+    for msgs in parts:
+        topic.archive_topic(msgs, f"{root}/archive", max_per_file=4)
+        source = topic.TopicSource.archive(f"{root}/archive")
+        for q in ingest.stream_ingest(spark, source, f"{root}/landing", f"{root}/rejects", f"{root}/cp"):
+            _run(q)
+        _run(ingest.load_landing_stream(spark, store, f"{root}/landing", f"{root}/cp-load", date(2025, 3, 6)))
+    return store
+
+
+def test_refresh_after_restart_equals_uninterrupted_run(spark):
+    once = _refresh_run(spark, tempfile.mkdtemp(prefix="plantflow-stream-"), [_unique_key_messages(spark, 10)])
+    twice = _refresh_run(
+        spark,
+        tempfile.mkdtemp(prefix="plantflow-stream-"),
+        [_unique_key_messages(spark, 6), _unique_key_messages(spark, 4, start=6)],
+    )
+    for table in ("production_list", "clean_production", "mart_machine_cost", "mart_count_status", "quality_report"):
+        a = sorted(map(tuple, once.read(table).collect()), key=str)
+        b = sorted(map(tuple, twice.read(table).collect()), key=str)
+        assert a == b, table
+    assert once.read("production_list").count() == 30
