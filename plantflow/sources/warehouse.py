@@ -9,6 +9,7 @@ id finds its partition present and writes nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables as Parquet folders below ``root``.
@@ -84,6 +87,7 @@ class Warehouse:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
             if schema is not None and ("UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc)):
+                log.warning("table %s at %s holds no data; reading it as empty", name, self.path(name))
                 return self.spark.createDataFrame([], schema)
             raise
         if schema is not None:
