@@ -105,6 +105,8 @@ def load_landing_stream(
     Warehouse(spark, parent).ensure(leaf)
     stream = (
         spark.readStream.schema(schemas.LANDING_FILES)
+        # Track files at least as long as the lookback, so none inside it is skipped.
+        .option("maxFileAge", f"{landing.LOOKBACK_DAYS}d")
         .parquet(landing_path)
         .select(*landing.LANDED_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
     )
