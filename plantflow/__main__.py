@@ -18,6 +18,7 @@ from plantflow.session import local_session
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, source_dir)."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named on the command line and print its result."""
     parser = argparse.ArgumentParser(prog="plantflow", description="Run a plantflow job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("source_dir", help="folder holding <table>.parquet files")

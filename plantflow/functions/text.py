@@ -39,6 +39,7 @@ def digits_only(c: Column) -> Column:
 
 
 def clean_email(c: Column) -> Column:
+    """Strip outer spaces, then lower-case."""
     return F.lower(strip_spaces(c))
 
 

@@ -24,6 +24,8 @@ EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 
 @dataclass(frozen=True)
 class Check:
+    """One declared check: a table, a column, its kind and its parameters."""
+
     table: str
     column: str
     kind: str  # unique | not_null | accepted_values | match_regex

@@ -156,6 +156,7 @@ class FileLedger:
         return rows.join(done, "file_name", "left_anti").select(*landed.columns)
 
     def record(self, rows: DataFrame, batch_id: str) -> None:
+        """Record the files of ``rows`` as loaded, as batch ``batch_id`` of the ledger."""
         self.store.append_batch(self.TABLE, rows.select("file_name").distinct(), batch_id)
 
 

@@ -14,6 +14,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet file of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -56,6 +56,7 @@ class Warehouse:
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
+        """The folder of table ``name``."""
         return f"{self.root}/{name}"
 
     def _fs_path(self, path: str):
@@ -68,6 +69,7 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def exists(self, name: str) -> bool:
+        """True when the folder of table ``name`` exists."""
         return self._exists(self.path(name))
 
     def ensure(self, name: str) -> str:
@@ -145,6 +147,7 @@ class Warehouse:
         return self.read(name, df.schema)
 
     def has_batch(self, name: str, batch_id: str) -> bool:
+        """True when batch ``batch_id`` of table ``name`` is committed."""
         return self._exists(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
     def append_batch(self, name: str, df: DataFrame, batch_id: str) -> bool:

@@ -147,4 +147,5 @@ def snapshot_totals(spark: SparkSession, name: str, path: str) -> int:
 
 
 def monitor_columns(name: str) -> Sequence[str]:
+    """The group columns of monitor ``name``."""
     return MONITORS[name][1]

@@ -30,11 +30,13 @@ class TopicSource:
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str = TOPIC, **options: str) -> "TopicSource":
+        """A Kafka topic read from its earliest offsets (override with ``startingOffsets``)."""
         opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}
         return TopicSource(kafka_options={**opts, **options})
 
     @staticmethod
     def archive(path: str, max_per_batch: int = MAX_MESSAGES_PER_BATCH) -> "TopicSource":
+        """A topic archive written by ``archive_topic``."""
         return TopicSource(archive_path=path, max_per_batch=max_per_batch)
 
 
