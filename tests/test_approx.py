@@ -57,3 +57,24 @@ def test_value_quantiles_within_rank_error(spark, scale):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == r[col]]
             assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n + 1
+
+
+def test_value_quantiles_rank_nan_above_numbers(spark):
+    from datetime import date
+
+    from plantflow import schemas
+    from plantflow.plans import reports
+
+    # Made-up facts: machine m1 (Plant A) has 1..50 and ten NaNs, m2 (Plant B) has 1..100,
+    # and an unknown machine has two values.
+    rows = [(f"a{i}", "m1", "o1", date(2025, 1, 1), float(i), 1, 1, True, 1, 1.0) for i in range(1, 51)]
+    rows += [(f"n{i}", "m1", "o1", date(2025, 1, 1), float("nan"), 1, 1, True, 1, 1.0) for i in range(10)]
+    rows += [(f"b{i}", "m2", "o1", date(2025, 1, 1), float(i), 1, 1, True, 1, 1.0) for i in range(1, 101)]
+    rows += [("x1", "m9", "o1", date(2025, 1, 1), 7.0, 1, 1, True, 1, 1.0), ("x2", None, "o1", None, None, 1, 1, None, 1, 1.0)]
+    p = cleaning.clean_production(spark.createDataFrame(rows, schemas.PRODUCTION_LIST))
+    m = spark.createDataFrame([("m1", 1, "Plant A", "x"), ("m2", 1, "Plant B", "y")], "machine_id string, row_num int, factory_branch string, machine_name string")
+    got = {r["factory_branch"]: r for r in reports.approx_value_quantiles_by_branch(p, m).collect()}
+    a, b, none = got["Plant A"], got["Plant B"], got[None]
+    assert (a["n_values"], a["p50"]) == (60, 30.0) and math.isnan(a["p90"]) and math.isnan(a["p99"])
+    assert (b["n_values"], b["p50"], b["p90"], b["p99"]) == (100, 50.0, 90.0, 99.0)
+    assert (none["n_values"], none["p50"], none["p99"]) == (1, 7.0, 7.0)
