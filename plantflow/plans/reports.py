@@ -220,7 +220,7 @@ def _quantile(sketch: Column, n: Column, nans: Column, q: float) -> Column:
     finite = n - nans
     rank = F.ceil(F.lit(q) * n)
     grid_point = F.greatest(F.lit(1), F.least(F.lit(1000), F.ceil(rank / finite * 1000))).cast("int")
-    on_grid = F.element_at(F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(r) for r in _RANK_GRID])), grid_point)
+    on_grid = F.element_at(F.kll_sketch_get_quantile_double(sketch, F.lit(_RANK_GRID)), grid_point)
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(nans == 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
