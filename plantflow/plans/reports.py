@@ -8,7 +8,7 @@ from zero to 2 decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.money import exact_sum, ratio, rounded, whole
@@ -192,9 +192,8 @@ def branch_monthly_maintenance(p: DataFrame, machines: DataFrame) -> DataFrame:
 # Sketches merge map-side, so a group's rows never meet in one task.
 OPERATORS_LG_K = 14
 IDS_LG_K = 16
-# Size of the KLL quantile sketches: rank error about 0.3% of n, inside the
-# accepted 1%.
-QUANTILE_K = 1000
+# Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_operators_by_machine(p: DataFrame) -> DataFrame:
@@ -205,62 +204,27 @@ def approx_distinct_operators_by_machine(p: DataFrame) -> DataFrame:
     )
 
 
-# Ranks, as fractions, at which a sketch is read when NaNs shift the target.
-_RANK_GRID = [i / 1000 for i in range(1, 1001)]
-
-
-def _quantile(sketch: Column, n: Column, nans: Column, q: float) -> Column:
-    """The value at rank ceil(q * n), NaN ranking above every number.
-
-    The sketch holds only the finite values. Without NaNs that is the
-    sketch's q-quantile. With NaNs, a rank among them gives NaN, and any
-    other rank is read among the finite values at the nearest point of a
-    1/1000 grid above it (the sketch takes only constant ranks).
-    """
-    finite = n - nans
-    rank = F.ceil(F.lit(q) * n)
-    grid_point = F.greatest(F.lit(1), F.least(F.lit(1000), F.ceil(rank / finite * 1000))).cast("int")
-    on_grid = F.element_at(F.kll_sketch_get_quantile_double(sketch, F.lit(_RANK_GRID)), grid_point)
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(nans == 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-        .when(rank > finite, F.lit(float("nan")))
-        .otherwise(on_grid)
-    )
-
-
 def approx_value_quantiles_by_branch(p: DataFrame, machines: DataFrame) -> DataFrame:
     """Per cleaned branch: count of values and approximate p50, p90, p99.
 
-    One KLL sketch is built per machine id (partial aggregation combines a
-    hot machine map-side), each machine's branch is looked up, and the
-    sketches of a branch are merged; no fact row crosses the join.
+    Only each fact's machine id and value are joined to the machine table
+    (a size-checked broadcast, or a shuffle join split by adaptive execution
+    when the machine table is large); the quantile sketches of a branch are
+    built per task and merged, so a branch's values never meet in one task.
+    NaN ranks above every number.
     """
-    value = F.col("production_value")
-    per_branch = rollup_through(
-        p,
-        "machine_id",
-        machines,
-        "machine_id",
-        ["factory_branch"],
-        {
-            "n": F.count(value),
-            "nans": F.count_if(F.isnan(value)),
-            "s": F.kll_sketch_agg_double(value, QUANTILE_K),
-        },
-        {
-            "n_values": F.sum("n"),
-            "nans": F.sum("nans"),
-            "s": F.kll_merge_agg_double("s", QUANTILE_K),
-        },
-    )
-    n, nans, s = F.col("n_values"), F.col("nans"), F.col("s")
-    return per_branch.select(
-        "factory_branch",
-        "n_values",
-        _quantile(s, n, nans, 0.5).alias("p50"),
-        _quantile(s, n, nans, 0.9).alias("p90"),
-        _quantile(s, n, nans, 0.99).alias("p99"),
+    facts = lookup(p.select("machine_id", "production_value"), "machine_id", machines, "machine_id", ["factory_branch"])
+    q = F.percentile_approx("production_value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (
+        facts.groupBy("factory_branch")
+        .agg(F.count("production_value").alias("n_values"), q.alias("q"))
+        .select(
+            "factory_branch",
+            "n_values",
+            F.col("q")[0].alias("p50"),
+            F.col("q")[1].alias("p90"),
+            F.col("q")[2].alias("p99"),
+        )
     )
 
 
