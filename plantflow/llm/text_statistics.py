@@ -14,6 +14,7 @@ _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 3
+_FEW = 32
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_upper", "n_distinct_words", "n_repeat_words"]
 
@@ -50,22 +51,23 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         _removed(F.col("t"), r"\p{Lu}+").alias("n_upper"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    window = F.transform(
-        "hashes",
-        lambda h, i: F.struct(F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW))).alias("h"), i.alias("i")),
-    )
+    window = F.transform("hashes", lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW))))
     t = t.select(
         "*", F.size(F.array_distinct("hashes")).alias("n_distinct_words"),
         F.slice(window, 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))).alias("windows"),
     ).drop("hashes")
-    repeats = F.size(F.array_distinct(F.transform("windows", lambda w: w["h"]))) < F.size("windows")
-    t = t.select("*", F.when(repeats, F.sort_array("windows")).alias("sorted")).drop("windows")
-    same = lambda a, b: a["h"] == b["h"]
-    repeated = F.transform(
-        "sorted",
-        lambda w, i: F.when(same(w, F.get("sorted", i + 1)) | (i > 0) & same(w, F.get("sorted", F.greatest(i - 1, F.lit(0)))), w["i"]),
+    t = t.select("*", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array("windows")).alias("sorted"))
+    again = F.filter("sorted", lambda w, i: (i > 0) & (w == F.get("sorted", F.greatest(i - 1, F.lit(0)))))
+    t = t.select("*", F.array_distinct(again).alias("repeated")).drop("sorted")
+    # A few repeated windows are looked up one by one; many are found by sorting windows with their places.
+    few = F.filter(F.transform("windows", lambda w, i: F.when(F.array_contains("repeated", w), i)), lambda i: i.isNotNull())
+    places = F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("h"), i.alias("i"))))
+    t = t.select("*", F.when(F.size("repeated") > _FEW, places).alias("places"))
+    many = F.transform(
+        "places",
+        lambda w, i: F.when((w["h"] == F.get("places", i + 1)["h"]) | (i > 0) & (w["h"] == F.get("places", F.greatest(i - 1, F.lit(0)))["h"]), w["i"]),
     )
-    t = t.select("*", F.array_sort(F.array_compact(repeated)).alias("at")).drop("sorted")
+    t = t.select("*", F.when(F.size("repeated") > _FEW, F.array_sort(F.array_compact(many))).when(F.size("repeated") > 0, few).alias("at"))
     covered = F.aggregate(
         "at",
         F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
