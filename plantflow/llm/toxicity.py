@@ -24,16 +24,26 @@ CATEGORIES = {
     "contempt": ("pathetic", "worthless", "disgusting", "stupid"),
 }
 
+_BEGINNINGS = (6, 8)  # bytes
+
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, ignoring ASCII case, and where each text's words start."""
+    """Hashes of all words and of their beginnings, ignoring ASCII case, and where each text's start.
+
+    Beginnings of a few bytes let inflected and compound forms count together.
+    """
     data, starts = flatten(texts)
     begins, ends, first = words(data, starts)
-    return slice_hashes(data, begins, ends, fold_case=True).view(np.int64), first
+    found = np.empty((len(begins), 1 + len(_BEGINNINGS)), np.uint64)
+    found[:, 0] = slice_hashes(data, begins, ends, fold_case=True)
+    for k, size in enumerate(_BEGINNINGS, 1):
+        cut = slice_hashes(data, begins, np.minimum(begins + size, ends), fold_case=True)
+        found[:, k] = np.where(ends - begins > size, cut + np.uint64(size), found[:, 0])
+    return found.reshape(-1).view(np.int64), first * found.shape[1]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
