@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.llm.bloom import with_possible
 from plantflow.session import work_root
 
 
@@ -35,3 +36,14 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """
     found = df.count()
     return df if found <= rows else df.where(share_of(F.col(key), rows / found))
+
+
+def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not in ``dropped`` (one column of distinct keys).
+
+    A bounded filter passes most documents as they are; only possible hits
+    are shuffled to be compared with the dropped keys.
+    """
+    marked = with_possible(docs, key, dropped)
+    hits = marked.where("possible").join(dropped.toDF(key), key, "left_anti")
+    return marked.where("not possible").unionByName(hits).select(*docs.columns)

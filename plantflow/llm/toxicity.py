@@ -24,7 +24,7 @@ CATEGORIES = {
     "contempt": ("pathetic", "worthless", "disgusting", "stupid"),
 }
 
-_BEGINNINGS = (6, 8)  # bytes
+_BEGINNINGS = (4, 5)  # bytes
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -46,18 +46,19 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return found.reshape(-1).view(np.int64), first * found.shape[1]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights of a linear model, the bias last."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
+    y = y.astype(x.dtype)
+    w, m, v = (np.zeros(x.shape[1], x.dtype) for _ in range(3))
     for t in range(1, steps + 1):
-        g = x.T @ (_sigmoid(x @ w) - y) / max(1, len(y)) + decay * np.r_[w[:-1], 0]
+        g = x.T @ (_sigmoid(x @ w) - y) / max(1, len(y)) + decay * w
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-7)
     return w
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = 4) -> list[np.ndarray]:
+def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.ndarray]:
     """One model for each column of ``labels``, each fitted on the out-of-fold predictions of those before it."""
     fold, models = np.arange(len(x)) % folds, []
     for y in labels.T:
@@ -89,7 +90,7 @@ def present(texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
 
 def toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    categories: dict[str, tuple[str, ...]] = CATEGORIES, sample_rows: int = 12_000, vocabulary_size: int = 400, threshold: float = 0.5,
+    categories: dict[str, tuple[str, ...]] = CATEGORIES, sample_rows: int = 10_000, vocabulary_size: int = 300, threshold: float = 0.5,
 ) -> DataFrame:
     """One row per document: ``key``, a probability for each category and for ``toxic``, and is_toxic.
 
@@ -118,9 +119,10 @@ def toxicity(
         zero = {f"p_{n}": F.lit(0.0) for n in names}
         return docs.select(key).withColumns(zero | {"is_toxic": F.lit(False)})
     counted = bags.select("y", F.explode("words").alias("word")).groupBy("word").agg(F.sum("y").alias("p"), F.count_if(F.col("y") == 0).alias("n"))
-    p, n = F.col("p") + 0.5, F.col("n") + 0.5
-    distance = F.abs(F.ln(p / n) - F.lit(float(np.log(totals[0] / totals[1])))) / F.sqrt(1 / p + 1 / n)
-    best = [r.word for r in counted.orderBy(distance.desc(), "word").limit(vocabulary_size).collect()]
+    p, n = F.col("p") / totals[0], F.col("n") / totals[1]
+    share = (F.col("p") + F.col("n")) / sum(totals)
+    chi_square = (p - n) ** 2 / (share * (1 - share) + 1e-9)
+    best = [r.word for r in counted.orderBy(chi_square.desc(), "word").limit(vocabulary_size).collect()]
     seeds = {c: word_hashes(list(s))[0] for c, s in categories.items()}
     vocabulary = np.unique(np.r_[np.array(best, np.int64), *seeds.values()])
 

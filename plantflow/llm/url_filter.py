@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = 8  # 32-bit words of a block; each listed address sets one bit in every word
+from plantflow.llm.bloom import with_possible
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,22 +54,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.isNotNull(), F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
-def _masks(address: Column) -> list[Column]:
-    bits = F.xxhash64(address, F.lit("bits"))
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(bits, 5 * k).bitwiseAND(31).cast("int")) for k in range(_WORDS)]
-
-
-def _block(address: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(blocks))
-
-
-def bloom_blocks(listed: DataFrame, address: str, blocks: int) -> DataFrame:
-    """The filter as rows (block, w0 .. w7): at most ``blocks`` of them."""
-    a = F.col(address)
-    rows = listed.select(_block(a, blocks).alias("block"), *(m.alias(f"w{k}") for k, m in enumerate(_masks(a))))
-    return rows.groupBy("block").agg(*(F.bit_or(f"w{k}").alias(f"w{k}") for k in range(_WORDS)))
-
-
 def judge_urls(
     pages: DataFrame, listed: DataFrame, rules: Sequence[UrlRule], key: str = "page_id", url: str = "url", max_blocks: int = 1 << 16,
 ) -> DataFrame:
@@ -84,16 +69,11 @@ def judge_urls(
     host, path = F.col("host"), F.col("path")
     pick = lambda value: reduce(lambda shorter, r: F.when(r.fits(host, path), value(r)).otherwise(shorter), ordered, F.lit(None).cast("string"))
     known = listed.select(canonical_url(F.col("url")).alias("address")).where("address is not null").distinct()
-    blocks = max(1, min(max_blocks, -(-known.count() * 16 // (32 * _WORDS))))
-    address = F.col("address")
     judged = (
         pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), canonical_url(F.col(url)).alias("address"))
         .select("*", pick(lambda r: r.target).alias("rule"), pick(lambda r: "allow" if r.allow else "block").alias("verdict"))
-        .select("*", _block(address, blocks).alias("block"))
-        .join(F.broadcast(bloom_blocks(known, "address", blocks)), "block", "left")  # max_blocks bounds its size
     )
-    in_filter = reduce(lambda a, b: a & b, (F.col(f"w{k}").bitwiseAND(m) == m for k, m in enumerate(_masks(address))))
-    judged = judged.select(key, "host", "path", "rule", "verdict", "address", F.coalesce(F.col("verdict").isNull() & in_filter, F.lit(False)).alias("maybe"))
+    judged = with_possible(judged, "address", known, max_blocks).withColumn("maybe", F.col("verdict").isNull() & F.col("possible"))
     sure = judged.where(~F.col("maybe")).select(key, "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     checked = judged.where("maybe").join(known.withColumn("found", F.lit(True)), "address", "left")
     return sure.unionByName(checked.select(key, "host", "path", "rule", F.when(F.col("found"), "block").otherwise("allow").alias("verdict")))
