@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.bloom import with_possible
-from plantflow.session import work_root
+from plantflow.session import new_run_dir
 
 
 def read_corpus(spark, source_dir: str, name: str) -> DataFrame:
@@ -15,13 +15,15 @@ def read_corpus(spark, source_dir: str, name: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """The same rows, stored in the session's shared checkpoint folder.
+    """The same rows, written to a new table in the session's shared folder.
 
-    Later steps reread the stored rows instead of computing them again, also
-    after the loss of an executor.
+    Later steps reread the table instead of computing its rows again, also
+    after the loss of an executor. Unlike a checkpointed DataFrame, it carries
+    no constraints of earlier steps, which grow from round to round in loops.
     """
-    work_root(df.sparkSession)  # names a checkpoint folder where a local session has none
-    return df.checkpoint()
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def share_of(key: Column, share: float) -> Column:

@@ -11,7 +11,9 @@ shingles of both.
 Groups are found without comparing all pairs: every member of a bucket is
 first compared with one leader. Only buckets that then still hold several
 classes are looked at again: small ones pair by pair across classes, large
-ones after a further split by a second tuple.
+ones with another leader and, in the next round, split by a further tuple.
+Two similar texts share about half of their buckets and half of the splits, so
+they meet in several; no step compares all pairs of a large bucket.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from plantflow.llm.flat import flatten, groups, mixed, slice_hashes, texts_of, w
 SHINGLE = 5
 TUPLES, KEPT = 24, 3
 _SMALL = 32
-_DEPTH = 4
+_DEPTH = 3
 _TOP = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TUPLES, dtype=np.uint64)
 
@@ -191,29 +193,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     copies = sketched.select("k", "digest").join(distinct.select("digest", F.col("k").alias("first")), "digest").select("k", "first")
 
     different = distinct.where(F.get("keys", F.lit(0)) != 0).select("k", "keys")
-    entries = different.select("k", F.explode("keys").alias("bucket"))
+    entries = different.select("k", F.posexplode("keys").alias("t", "bucket"))
     links = classes = None
     for depth in range(_DEPTH + 1):
         own = entries.withColumn("c", F.col("k")) if classes is None else entries.join(classes, "k", "left").withColumn("c", F.coalesce("c", "k"))
-        found = own.groupBy("bucket").agg(F.count("*").alias("n"), F.min("k").alias("leader"), F.min("c").alias("low"), F.max("c").alias("high"))
+        first = F.min(F.struct(F.xxhash64("k", F.lit(depth)).alias("h"), "k")) if depth else F.min(F.struct("k"))
+        found = own.groupBy("bucket").agg(F.count("*").alias("n"), first["k"].alias("leader"), F.min("c").alias("low"), F.max("c").alias("high"))
         own = own.join(found.where("low < high").select("bucket", "n", "leader"), "bucket")
         if depth:
             own = cut_lineage(own)
             if own.isEmpty():
                 break
-        last = depth == _DEPTH
-        few = own.where((F.col("n") <= _SMALL) | F.lit(last))
-        pairs = own.where(F.col("k") != F.col("leader")).select(F.col("leader").alias("a"), F.col("k").alias("b"))
+        large = own.where(F.col("n") > _SMALL) if depth else own
+        pairs = large.where(F.col("k") != F.col("leader")).select("leader", "k")
         if depth:
-            across = few.select("bucket", F.col("k").alias("a"), F.col("c").alias("ca")).join(few.select("bucket", F.col("k").alias("b"), F.col("c").alias("cb")), "bucket")
-            across = across.where("ca < cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            pairs = across if last else across.union(pairs.join(own.where(F.col("n") > _SMALL).select(F.col("k").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
-        new = cut_lineage(_verified(cut_lineage(pairs.distinct()), texts, similarity))
+            few = own.where(F.col("n") <= _SMALL)
+            side = lambda k, c: few.select("bucket", F.col("k").alias(k), F.col("c").alias(c))
+            pairs = pairs.union(side("a", "ca").join(side("b", "cb"), "bucket").where("ca < cb").select("a", "b"))
+            entries = large.join(different, "k").select("k", "t", F.xxhash64("bucket", F.get("keys", (F.col("t") + depth) % TUPLES)).alias("bucket"))
+        pairs = cut_lineage(pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        new = cut_lineage(_verified(pairs, texts, similarity))
         links = new if links is None else links.union(new)
         classes = connected(links)
-        if depth and not last:
-            large = own.where(F.col("n") > _SMALL).select("k", "bucket")
-            entries = large.join(different, "k").select("k", "bucket", F.explode("keys").alias("second")).where("bucket != second")
-            entries = entries.select("k", F.xxhash64("bucket", "second").alias("bucket"))
     joined = copies.join(classes.withColumnRenamed("k", "first"), "first", "left")
     return joined.select(F.col("k").alias(key), F.coalesce("c", "first").alias("class_id"))
