@@ -10,13 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Values below 10^12 with up to six decimals are represented exactly.
-MONEY = T.DecimalType(18, 6)
+# Values below 10^16 with up to six decimals are represented exactly. A wider
+# type would leave the division in ``ratio`` too few fractional digits.
+MONEY = T.DecimalType(22, 6)
 
 
 def exact(c: Column) -> Column:
-    """The decimal a double denotes; NULL for NaN, infinities and overflow."""
-    return c.try_cast(MONEY)
+    """The decimal a double denotes; NULL for NaN and infinities.
+
+    A finite value too large for ``MONEY`` is an error: leaving it out would
+    make totals wrong without notice.
+    """
+    number = c.cast(T.DoubleType())
+    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    too_large = F.raise_error(F.concat(F.lit("value too large for exact sums: "), number.cast("string"))).cast(MONEY)
+    return F.when(F.abs(number) < F.lit(1e16), c.try_cast(MONEY)).when(finite, too_large)
 
 
 def exact_sum(c: Column) -> Column:

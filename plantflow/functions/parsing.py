@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_DOT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
+_DOT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def iso_date(text: Column) -> Column:
@@ -46,4 +46,4 @@ def failed(raw: Column, parsed: Column) -> Column:
 def key_date(message_key: Column) -> Column:
     """The date in a message key's first 8 characters (ddMMyyyy), or NULL."""
     head = F.substring(message_key, 1, 8)
-    return F.when(head.rlike("^[0-9]{8}$"), F.try_to_date(head, "ddMMyyyy"))
+    return F.when(head.rlike(r"^[0-9]{8}\z"), F.try_to_date(head, "ddMMyyyy"))

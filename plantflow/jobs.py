@@ -283,10 +283,10 @@ def load_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
     so a second run over the same files reads nothing.
     """
     store = _store(spark, "load_new_files")
-    ledger = landing.FileLedger(store)
+    ledger = landing.FileLedger(store, "new_rows")
     rows = ledger.unloaded(read_table(spark, source_dir, "landed_records"))
-    store.append_batch("new_rows", rows, "run-1")
     ledger.record(rows, "run-1")
+    store.append_batch("new_rows", rows, "run-1")
     return store.read_batch("new_rows", "run-1", schemas.LANDED_RECORDS)
 
 
@@ -295,7 +295,7 @@ def _loaded_store(spark: SparkSession, source_dir: str, label: str):
     seeds.bootstrap_tables(spark, store, {n: read_table(spark, source_dir, n) for n in schemas.RAW_TABLES})
     landed = read_table(spark, source_dir, "landed_records")
     as_of = landing.latest_ingest_date(landed)
-    appended = landing.load_to_raw(store, landed, as_of, f"landing-{as_of}")
+    appended = landing.load_to_raw(store, landed, as_of)
     return store, appended
 
 

@@ -8,7 +8,7 @@ from zero to 2 decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.money import exact_sum, ratio, rounded, whole
@@ -196,11 +196,16 @@ IDS_LG_K = 16
 QUANTILE_ACCURACY = 10000
 
 
+def _hashed(name: str) -> Column:
+    """Non-NULL values as hashes, since sketches leave out empty strings."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def approx_distinct_operators_by_machine(p: DataFrame) -> DataFrame:
     """Per machine id: facts and an estimate of distinct workers."""
     return p.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("operator_id", OPERATORS_LG_K)).alias("distinct_operators"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_hashed("operator_id"), OPERATORS_LG_K)).alias("distinct_operators"),
     )
 
 
@@ -232,7 +237,7 @@ def approx_distinct_ids_by_day(production_list: DataFrame) -> DataFrame:
     """Per production date of the raw facts: rows and estimated distinct ids."""
     return production_list.groupBy("production_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("production_id", IDS_LG_K)).alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_hashed("production_id"), IDS_LG_K)).alias("distinct_ids"),
     )
 
 

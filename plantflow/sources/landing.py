@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,21 +41,29 @@ def land_records(records: DataFrame, path: str) -> None:
 
     Records are clustered by date first (``cluster_by_date``), so a backfill
     spanning many dates writes a few files per date rather than one per task
-    and date.
+    and date. A folder that a stream writes is refused: its readers see the
+    stream's own files only, so rows added here would stay invisible.
     """
+    spark = records.sparkSession
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{path} is written by a stream; land batches in a folder of their own")
     cluster_by_date(records.select(*LANDED_COLUMNS)).write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landing zone with the date from its folders and each row's file path.
 
-    Files written at different times may differ in columns; their schemas are
-    merged by name, and a column a file lacks reads as NULL.
+    Files are read with the declared columns, so none is opened to find its
+    schema; a column that a file lacks reads as NULL, and a folder in which
+    nothing has landed yet as no rows.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    for c in LANDED_COLUMNS:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast(schemas.LANDING_FILES[c].dataType))
+    try:
+        df = spark.read.schema(schemas.LANDING_FILES).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schemas.LANDING_FILES).select(*LANDED_COLUMNS, F.lit("").alias("file_name"))
     return df.select(*LANDED_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
 
 
@@ -136,54 +145,72 @@ def conform_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 class FileLedger:
-    """The landed files already loaded, kept as a table of file names.
+    """The landed files of each batch, kept as a table of file names.
 
-    Files are recorded only after the rows they hold are committed downstream,
-    so a run that fails in between loads the same files again next time.
+    A batch's files are listed before its rows are added to ``target``, and
+    count as loaded once that batch is there. The batch's commit thus settles
+    both at once: a run that stops earlier loads the same files again, and one
+    that stops later does not.
     """
 
     TABLE = "loaded_files"
 
-    def __init__(self, store: Warehouse):
+    def __init__(self, store: Warehouse, target: str = "production_list"):
         self.store = store
+        self.target = target
 
     def unloaded(self, landed: DataFrame) -> DataFrame:
-        """Pending rows of files not recorded yet."""
+        """Pending rows of files that no committed batch holds."""
         rows = pending(landed)
-        if not self.store.exists(self.TABLE):
+        committed = set(self.store.batches(self.target))
+        listed = [b for b in self.store.batches(self.TABLE) if b in committed]
+        if not listed:
             return rows
-        done = self.store.read(self.TABLE).select("file_name")
+        done = self.store.read_batches(self.TABLE, listed, FILE_NAMES).distinct()
         return rows.join(done, "file_name", "left_anti").select(*landed.columns)
 
     def record(self, rows: DataFrame, batch_id: str) -> None:
-        """Record the files of ``rows`` as loaded, as batch ``batch_id`` of the ledger."""
+        """List the files of ``rows`` as those of batch ``batch_id``."""
         self.store.append_batch(self.TABLE, rows.select("file_name").distinct(), batch_id)
 
 
+FILE_NAMES = "file_name string"
+
+
+def files_id(rows: DataFrame) -> str:
+    """A batch id that depends on the set of files of ``rows`` alone."""
+    files = rows.select("file_name").distinct()
+    n, total = files.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")), F.lit(0))).first()
+    return f"files-{n}-{int(total) % 2**64:016x}"
+
+
 def load_to_raw(
     store: Warehouse,
     landed: DataFrame,
     as_of: dt.date | str,
-    batch_id: str,
+    batch_id: str | None = None,
     days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Append the typed latest landings of the lookback window to ``production_list``.
 
     Steps: lookback window, files not loaded yet, latest landing per key,
     typing. Rows with a value that fails typing go to ``load_rejects`` with the
-    failing column; the others are appended as one atomic batch. Files are
-    recorded as loaded only after that commit, and a replayed ``batch_id`` is
-    not appended twice. Returns the rows of this batch as stored.
+    failing column; the others are appended as one atomic batch, whose commit
+    also marks its files as loaded. The batch is named after its files unless
+    ``batch_id`` is given; a replayed batch is not appended twice. Returns the
+    rows of this batch as stored.
     """
     ledger = FileLedger(store)
     # Both are used more than once below; keep them rather than rescan the landing zone.
     candidates = ledger.unloaded(scan_lookback(landed, as_of, days)).persist(StorageLevel.MEMORY_AND_DISK)
     typed = conform_records(latest_per_key(candidates)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        batch_id = batch_id or files_id(candidates)
         good = typed.where(F.col("bad_column").isNull()).select(*schemas.FACT_COLUMNS)
-        store.append_batch("production_list", good, batch_id)
-        store.append_batch("load_rejects", typed.where(F.col("bad_column").isNotNull()), batch_id)
-        ledger.record(candidates, batch_id)
+        if not store.has_batch("production_list", batch_id):
+            ledger.record(candidates, batch_id)
+            store.append_batch("load_rejects", typed.where(F.col("bad_column").isNotNull()), batch_id)
+            store.append_batch("production_list", good, batch_id)
     finally:
         typed.unpersist()
         candidates.unpersist()

@@ -22,7 +22,7 @@ from plantflow import schemas
 from plantflow.functions.parsing import key_date
 
 # A complete JSON string literal (RFC 8259), optionally padded with whitespace.
-_JSON_STRING = r'^[ \t\n\r]*"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"[ \t\n\r]*$'
+_JSON_STRING = r'^[ \t\n\r]*"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[ \t\n\r]*\z'
 # Strict JSON: no single quotes, NaN or leading zeros.
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,6 +31,13 @@ _STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+# A bare JSON number in a field that is read as text; quoting it keeps its spelling.
+_BARE_NUMBER = (
+    r'"(production_date|maintenance_time|maintenance_cost)"([ \t\n\r]*:[ \t\n\r]*)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*[,}])"
+)
+_END = "_end_of_body"
+
 REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "raw_key", "reason"]
 
 
@@ -38,6 +45,11 @@ def _text(binary: Column) -> Column:
     return binary.cast(T.StringType())
 
 
+def _followed(body: Column) -> Column:
+    """The body as the only element of an array, followed by a field that is lost if other text trails the body."""
+    return F.concat(F.lit('{"body":['), body, F.lit(f'],"{_END}":1}}'))
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Per message: position, key text, unquoted key, key date, parsed body and reason.
 
@@ -58,8 +70,13 @@ def classify(messages: DataFrame) -> DataFrame:
         key_text.alias("raw_key"),
         F.when(key_is_string, F.get_json_object(key_text, "$")).alias("message_key"),
         value_text.alias("_value_text"),
-        F.from_json(value_text, schemas.WIRE_BODY_TEXT, _STRICT_JSON).alias("_parsed"),
+        F.from_json(
+            _followed(F.regexp_replace(value_text, _BARE_NUMBER, '"$1"$2"$3"')),
+            T.StructType().add("body", T.ArrayType(schemas.WIRE_BODY_TEXT)).add(_END, T.IntegerType()),
+            _STRICT_JSON,
+        ).alias("_whole"),
     )
+    parsed = parsed.withColumn("_parsed", F.when((F.col(f"_whole.{_END}") == 1) & (F.size("_whole.body") == 1), F.col("_whole.body")[0]))
     text = F.col("_value_text")
     is_array = (
         F.is_valid_utf8(text)
@@ -80,7 +97,9 @@ def classify(messages: DataFrame) -> DataFrame:
         F.when(is_array, F.col("_parsed")).alias("body"),
         "_value_text",
     )
-    valid_json = F.is_valid_utf8(F.col("_value_text")) & F.try_parse_json(F.col("_value_text")).isNotNull()
+    whole = F.try_parse_json(_followed(F.col("_value_text")))
+    single = (F.try_variant_get(whole, f"$.{_END}", "int") == 1) & F.try_variant_get(whole, "$.body[1]", "variant").isNull()
+    valid_json = F.is_valid_utf8(F.col("_value_text")) & F.coalesce(single, F.lit(False))
     reason = (
         F.when(F.col("_null_value"), F.lit(None).cast("string"))
         .when(F.col("_null_key"), F.lit("null_key"))

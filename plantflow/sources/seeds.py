@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import PySparkException
 
 from plantflow import schemas
 from plantflow.sources.warehouse import Warehouse
@@ -63,11 +64,11 @@ def bootstrap_tables(spark: SparkSession, store: Warehouse, seeds: Mapping[str,
     report = []
     for name in schemas.RAW_TABLES:
         if store.is_empty(name):
-            store.append_batch(name, seeds[name], "seed")
+            store.replace_with_batch(name, seeds[name], "seed")  # an empty batch may be there already
             action = "seeded"
         else:
             action = "kept"
-        report.append((name, action, store.read(name).count()))
+        report.append((name, action, store.read(name, schemas.RAW_TABLES[name]).count()))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -103,7 +104,7 @@ def read_with_fallback(
         tables = {n: read_primary(n) for n in DIMENSIONS}
         counts = {n: df.count() for n, df in tables.items()}
         source = "primary"
-    except (PySparkException, OSError):
+    except (PySparkException, Py4JJavaError, OSError):
         tables = {n: read_csv(spark, f"{csv_dir.rstrip('/')}/{n}", schemas.RAW_TABLES[n]) for n in DIMENSIONS}
         counts = {n: df.count() for n, df in tables.items()}
         source = "csv"

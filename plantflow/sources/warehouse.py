@@ -171,6 +171,10 @@ class Warehouse:
         """The rows of one committed batch."""
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
 
+    def read_batches(self, name: str, batch_ids: list[str], schema: T.StructType | str) -> DataFrame:
+        """The rows of several committed batches."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.path(name)}/{BATCH_COLUMN}={b}" for b in batch_ids))
+
     def partition_values(self, name: str, column: str) -> list[str]:
         """Values of a folder-partition column present in table ``name``."""
         if not self.exists(name):

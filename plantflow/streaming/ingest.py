@@ -106,7 +106,7 @@ def load_landing_stream(
     stream = (
         spark.readStream.schema(schemas.LANDING_FILES)
         # Track files at least as long as the lookback, so none inside it is skipped.
-        .option("maxFileAge", f"{landing.LOOKBACK_DAYS}d")
+        .option("maxFileAge", "36500d")  # a backfill may keep files' old timestamps
         .parquet(landing_path)
         .select(*landing.LANDED_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
     )
