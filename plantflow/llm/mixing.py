@@ -94,7 +94,7 @@ def mix_sources(
     before = F.sum("tokens").over(Window.partitionBy("from").orderBy("block")) - F.col("tokens")
     in_blocks = in_blocks.withColumn("before", before)
     edge = (  # for each source, the block in which the rest of its quota runs out
-        in_blocks.join(plan, "from").where(F.col("before") <= F.col("rest"))
+        in_blocks.join(plan, "from").where((F.col("rest") > 0) & (F.col("before") <= F.col("rest")))
         .groupBy("from").agg(F.max(F.struct("block", "before", "rest")).alias("edge")).select("from", "edge.*")
     )
     inside = placed.join(edge, ["from", "block"])

@@ -49,9 +49,11 @@ def matched_rule(rules: list[Rule]) -> Column:
 
 
 def _thresholds(rows: DataFrame, features: list[str], bins: int) -> dict[str, list[float]]:
-    ranks = [i / bins for i in range(1, bins)]
+    """Cuts halfway between neighbouring quantiles of each feature."""
+    ranks = [i / bins for i in range(bins + 1)]
     row = rows.agg(*(F.percentile_approx(F.col(f).cast("double"), ranks, 10_000).alias(f) for f in features)).first()
-    return {f: sorted(set(row[f] or [])) for f in features}
+    found = {f: sorted(set(row[f] or [])) for f in features}
+    return {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in found.items()}
 
 
 def _stepped(feature: str, cuts: list[float]) -> Column:
@@ -96,8 +98,7 @@ def learn_rules(
             gains = _gains(left.where(~F.col("prune") & covers(rule)), thresholds)
             if not gains:
                 break
-            one = next(iter(thresholds))
-            at = next(c for c in gains if c.feature == one)
+            at = next(iter(gains))  # with its opposite it covers all rows
             other = Condition(at.feature, not at.at_least, at.threshold)
             p0, n0 = (gains[at][i] + gains[other][i] for i in (0, 1))
             if not p0 or not n0:
