@@ -11,9 +11,10 @@ shingles of both.
 Groups are found without comparing all pairs: every member of a bucket is
 first compared with one leader. Only buckets that then still hold several
 classes are looked at again: small ones pair by pair across classes, large
-ones with another leader and, in the next round, split by a further tuple.
-Two similar texts share about half of their buckets and half of the splits, so
-they meet in several; no step compares all pairs of a large bucket.
+ones with another leader and, in the next round, split by further tuples (the
+more, the larger they are), until no large bucket holds several classes. Two texts at the least similarity
+share half of all buckets, and half of the splits of these, so they meet in
+several; no step compares all pairs of a large bucket.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from plantflow.llm.flat import flatten, groups, mixed, slice_hashes, texts_of, w
 SHINGLE = 5
 TUPLES, KEPT = 24, 3
 _SMALL = 32
-_DEPTH = 3
 _TOP = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TUPLES, dtype=np.uint64)
 
@@ -156,7 +156,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 def connected(links: DataFrame) -> DataFrame:
     """Smallest member ``c`` of the connected component of every ``k`` in the links (a, b)."""
-    both = cut_lineage(links.union(links.select("b", "a")).toDF("k", "other").distinct())
+    both = links.union(links.select("b", "a")).toDF("k", "other")
     labels = cut_lineage(both.groupBy("k").agg(F.least(F.min("other"), F.col("k")).alias("c")))
     while True:
         nearest = both.join(labels.withColumnRenamed("k", "other"), "other").groupBy("k").agg(F.min("c").alias("near"))
@@ -194,26 +194,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     different = distinct.where(F.get("keys", F.lit(0)) != 0).select("k", "keys")
     entries = different.select("k", F.posexplode("keys").alias("t", "bucket"))
-    links = classes = None
-    for depth in range(_DEPTH + 1):
+    entries, classes = entries.withColumn("split", F.lit(0)), None
+    for depth in range(TUPLES + 1):  # each round splits by further tuples, until none is left
         own = entries.withColumn("c", F.col("k")) if classes is None else entries.join(classes, "k", "left").withColumn("c", F.coalesce("c", "k"))
-        first = F.min(F.struct(F.xxhash64("k", F.lit(depth)).alias("h"), "k")) if depth else F.min(F.struct("k"))
-        found = own.groupBy("bucket").agg(F.count("*").alias("n"), first["k"].alias("leader"), F.min("c").alias("low"), F.max("c").alias("high"))
-        own = own.join(found.where("low < high").select("bucket", "n", "leader"), "bucket")
-        if depth:
-            own = cut_lineage(own)
-            if own.isEmpty():
-                break
+        order = F.xxhash64("k", "bucket") if depth else F.lit(0)  # first the same leader wherever possible, then many different ones
+        found = own.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("order"), "k", "c")).alias("leader"), F.min("c").alias("low"), F.max("c").alias("high"))
+        own = cut_lineage(own.join(found.where("low < high").select("bucket", "n", "leader"), "bucket"))
+        if depth and own.isEmpty():
+            break
         large = own.where(F.col("n") > _SMALL) if depth else own
-        pairs = large.where(F.col("k") != F.col("leader")).select("leader", "k")
+        pairs = large.where(F.col("c") != F.col("leader.c")).select("leader.k", "k")
+        entries = own.select("k", "t", "bucket", "split")
         if depth:
             few = own.where(F.col("n") <= _SMALL)
             side = lambda k, c: few.select("bucket", F.col("k").alias(k), F.col("c").alias(c))
             pairs = pairs.union(side("a", "ca").join(side("b", "cb"), "bucket").where("ca < cb").select("a", "b"))
-            entries = large.join(different, "k").select("k", "t", F.xxhash64("bucket", F.get("keys", (F.col("t") + depth) % TUPLES)).alias("bucket"))
+            more = F.least(F.col("split") + F.greatest(F.lit(2), F.ceil(F.log(3.0, F.col("n") / _SMALL))).cast("int"), F.lit(TUPLES - 1))
+            further = F.transform(F.sequence(F.col("split") + 1, "more"), lambda i: F.get("keys", (F.col("t") + i) % TUPLES))
+            left = large.where(F.col("split") < TUPLES - 1).withColumn("more", more)
+            entries = left.join(different, "k").select("k", "t", F.xxhash64("bucket", further).alias("bucket"), F.col("more").alias("split"))
         pairs = cut_lineage(pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         new = cut_lineage(_verified(pairs, texts, similarity))
-        links = new if links is None else links.union(new)
+        links = new if classes is None else new.union(links)
+        if depth < 2:  # later links are few; they join classes at the end
+            classes = connected(links)
+            links = classes.toDF("a", "b")
+    if depth > 2:
         classes = connected(links)
     joined = copies.join(classes.withColumnRenamed("k", "first"), "first", "left")
     return joined.select(F.col("k").alias(key), F.coalesce("c", "first").alias("class_id"))
