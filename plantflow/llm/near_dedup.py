@@ -8,13 +8,15 @@ asks for the same order, as edits keep it. Candidates count as duplicates if an
 alignment of their shingle sequences matches at least ``similarity`` of all
 shingles of both.
 
-Groups are found without comparing all pairs: every member of a bucket is
-first compared with one leader. Only buckets that then still hold several
-classes are looked at again: small ones pair by pair across classes, large
-ones with another leader and, in the next round, split by further tuples (the
-more, the larger they are), until no large bucket holds several classes. Two texts at the least similarity
-share half of all buckets, and half of the splits of these, so they meet in
-several; no step compares all pairs of a large bucket.
+Two texts at the least similarity share half of all buckets. Groups are found
+without comparing all pairs: every member of a bucket is first compared with
+one leader. Buckets that then still hold several classes are looked at again,
+small ones pair by pair across classes. In large ones the texts often share a
+long passage without being alike. These are compared through their rarest
+shingles: of two texts with enough shingles in common, the rarest common one
+stands near the start of both if shingles are sorted from rare to frequent.
+How near follows from the similarity and both lengths, so no pair is lost and
+passages that many texts share make no candidates by themselves.
 """
 
 from __future__ import annotations
@@ -24,16 +26,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.bloom import with_possible
-from plantflow.llm.common import cut_lineage
-from plantflow.llm.flat import flatten, groups, mixed, slice_hashes, texts_of, words
+from plantflow.llm.common import bounded_sample, cut_lineage
+from plantflow.llm.flat import flatten, groups, mixed, ragged, slice_hashes, texts_of, words
 
 SHINGLE = 5
 TUPLES, KEPT = 24, 3
 _SMALL = 32
+_CELLS = 1 << 21  # of the table that tells rare shingles from frequent ones
+_PAIRS = 2_000_000  # looked at together
 _TOP = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TUPLES, dtype=np.uint64)
 
@@ -144,16 +148,123 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             left, right = texts_of(batch.column(2)), texts_of(batch.column(3))
             keep = np.zeros(len(left), bool)
             for a, b in groups([x + y for x, y in zip(left, right)]):
-                both, at = shingles(left[a:b] + right[a:b])
-                for i in range(b - a):
-                    j = i + b - a
-                    keep[a + i] = aligned_share(both[at[i] : at[i + 1]], both[at[j] : at[j + 1]], similarity) > 0
+                place = {t: i for i, t in enumerate(dict.fromkeys(left[a:b] + right[a:b]))}  # many pairs share a text
+                h, at = shingles(list(place))
+                for x in range(a, b):
+                    i, j = place[left[x]], place[right[x]]
+                    keep[x] = aligned_share(h[at[i] : at[i + 1]], h[at[j] : at[j + 1]], similarity) > 0
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return joined.select("a", "b", "ta", "tb").mapInArrow(align, f"a {kind}, b {kind}")
 
 
+def _frequencies(texts: DataFrame, members: DataFrame, sample_docs: int = 10_000) -> np.ndarray:
+    """About how many of the members' texts have a shingle, by its hash modulo the table's size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(_CELLS, np.int64)
+        for batch in batches:
+            part = texts_of(batch.column(0))
+            for a, b in groups(part):
+                h, _ = shingles(part[a:b])
+                np.add.at(found, (h % np.uint64(_CELLS)).astype(np.int64), 1)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["cell", "n"])
+
+    chosen = bounded_sample(members.select("k"), "k", sample_docs)
+    cells = texts.join(F.broadcast(chosen), "k", "left_semi").select("t").mapInArrow(count, "cell bigint, n bigint")  # sample_docs bounds the broadcast side
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()  # at most _CELLS rows
+    table = np.ones(_CELLS, np.uint16)
+    table[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), 65535)
+    return table
+
+
+def fitting_pairs(c: np.ndarray, n: np.ndarray, top: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of different classes ``c`` in which neither length ``n`` is above the other's ``top``; ``n`` is sorted.
+
+    Pairs inside the largest class are never looked at.
+    """
+    names, of = np.unique(c, return_inverse=True)
+    other = of != np.bincount(of, minlength=len(names)).argmax()
+    lead = top >= n  # can be the shorter one of a pair
+    every, rest, main = np.arange(len(n)), np.flatnonzero(other), np.flatnonzero(lead & ~other)
+    short = np.flatnonzero(lead & other)
+    sides = [
+        (short, every, short + 1, np.searchsorted(n, top[short], "right")),
+        (rest, main, np.searchsorted(main, np.searchsorted(n, least * n[rest] - 1e-6)), np.searchsorted(main, rest)),
+    ]
+    for one, partners, begin, end in sides:
+        size = np.maximum(end - begin, 0)
+        part = np.cumsum(size) // _PAIRS
+        for p in np.unique(part[size > 0]):
+            at = slice(*np.searchsorted(part, [p, p + 1]))
+            x, y = np.repeat(one[at], size[at]), partners[ragged(begin[at], size[at])]
+            fits = (c[x] != c[y]) & (n[x] <= top[y]) & (n[y] <= top[x])
+            yield x[fits], y[fits]
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of members (k, c) of different classes that can be similar, and some more; pairs may repeat."""
+    table, kind = _frequencies(texts, members), texts.schema["k"].dataType.simpleString()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = texts_of(batch.column(2))
+            for a, b in groups(part, 2_000_000):
+                h, starts = shingles(part[a:b])
+                size = np.diff(starts)
+                owner = np.repeat(np.arange(b - a), size)
+                h = _by_occurrence(h, owner)
+                order = np.lexsort((h, table[(h % np.uint64(_CELLS)).astype(np.int64)], owner))
+                n = size[owner]
+                left = n - (np.arange(len(h)) - starts[:-1][owner])  # this shingle and all more frequent ones
+                top = np.floor((1 + similarity) / similarity * left - n + 1e-6).astype(np.int64)
+                near = top >= similarity * n - 1e-6
+                rows = pa.array(a + owner[near])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(h[order][near].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[near]), pa.array(top[near])],
+                    names=["shingle", "k", "c", "n", "top"],
+                )
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def across(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            keys = rows["k"].combine_chunks()
+            s, c, n, top = (rows[x].to_numpy() for x in ("shingle", "c", "n", "top"))
+            begin = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
+            several = np.minimum.reduceat(c, begin) != np.maximum.reduceat(c, begin)
+            found, size = [], 0
+            for a, b in zip(begin[several].tolist(), np.r_[begin[1:], len(s)][several].tolist()):
+                for x, y in fitting_pairs(c[a:b], n[a:b], top[a:b], similarity):
+                    found.append(np.stack([x + a, y + a]))
+                    size += len(x)
+                    if size > _PAIRS:
+                        yield taken(keys, found)
+                        found, size = [], 0
+            if found:
+                yield taken(keys, found)
+
+        def taken(keys: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
+            x, y = np.concatenate(found, axis=1)
+            return pa.RecordBatch.from_arrays([keys.take(pa.array(x)), keys.take(pa.array(y))], names=["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            s = batch.column(0).to_numpy()
+            last = int(np.searchsorted(s, s[-1])) if len(s) else 0  # the last shingle may go on in the next batch
+            if last or held and len(s) and held[-1].column(0)[-1].as_py() != s[-1]:
+                yield from across(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            if len(s):
+                held.append(batch.slice(last))
+        if held:
+            yield from across(pa.Table.from_batches(held))
+
+    wanted = with_possible(texts, "k", members.select("k")).where("possible").drop("possible")
+    rare = wanted.join(members, "k").select("k", F.xxhash64("c").alias("c"), "t").mapInArrow(rarest, f"shingle bigint, k {kind}, c bigint, n bigint, top bigint")
+    return rare.repartition("shingle").sortWithinPartitions("shingle", "n").mapInArrow(pair, f"a {kind}, b {kind}")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Smallest member ``c`` of the connected component of every ``k`` in the links (a, b)."""
     both = links.union(links.select("b", "a")).toDF("k", "other")
@@ -192,34 +303,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     distinct = cut_lineage(sketched.groupBy("digest").agg(F.min("k").alias("k"), F.first("keys").alias("keys")))
     copies = sketched.select("k", "digest").join(distinct.select("digest", F.col("k").alias("first")), "digest").select("k", "first")
 
-    different = distinct.where(F.get("keys", F.lit(0)) != 0).select("k", "keys")
-    entries = different.select("k", F.posexplode("keys").alias("t", "bucket"))
-    entries, classes = entries.withColumn("split", F.lit(0)), None
-    for depth in range(TUPLES + 1):  # each round splits by further tuples, until none is left
+    def in_mixed_buckets(entries: DataFrame, classes: DataFrame | None, order: Column) -> DataFrame:
+        """Entries of the buckets that hold several classes, with the bucket's size and leader."""
         own = entries.withColumn("c", F.col("k")) if classes is None else entries.join(classes, "k", "left").withColumn("c", F.coalesce("c", "k"))
-        order = F.xxhash64("k", "bucket") if depth else F.lit(0)  # first the same leader wherever possible, then many different ones
         found = own.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("order"), "k", "c")).alias("leader"), F.min("c").alias("low"), F.max("c").alias("high"))
-        own = cut_lineage(own.join(found.where("low < high").select("bucket", "n", "leader"), "bucket"))
-        if depth and own.isEmpty():
-            break
-        large = own.where(F.col("n") > _SMALL) if depth else own
-        pairs = large.where(F.col("c") != F.col("leader.c")).select("leader.k", "k")
-        entries = own.select("k", "t", "bucket", "split")
-        if depth:
-            few = own.where(F.col("n") <= _SMALL)
-            side = lambda k, c: few.select("bucket", F.col("k").alias(k), F.col("c").alias(c))
-            pairs = pairs.union(side("a", "ca").join(side("b", "cb"), "bucket").where("ca < cb").select("a", "b"))
-            more = F.least(F.col("split") + F.greatest(F.lit(2), F.ceil(F.log(3.0, F.col("n") / _SMALL))).cast("int"), F.lit(TUPLES - 1))
-            further = F.transform(F.sequence(F.col("split") + 1, "more"), lambda i: F.get("keys", (F.col("t") + i) % TUPLES))
-            left = large.where(F.col("split") < TUPLES - 1).withColumn("more", more)
-            entries = left.join(different, "k").select("k", "t", F.xxhash64("bucket", further).alias("bucket"), F.col("more").alias("split"))
-        pairs = cut_lineage(pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = cut_lineage(_verified(pairs, texts, similarity))
-        links = new if classes is None else new.union(links)
-        if depth < 2:  # later links are few; they join classes at the end
-            classes = connected(links)
-            links = classes.toDF("a", "b")
-    if depth > 2:
-        classes = connected(links)
+        return cut_lineage(own.join(found.where("low < high").select("bucket", "n", "leader"), "bucket"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return cut_lineage(_verified(cut_lineage(pairs), texts, similarity))
+
+    with_leader = lambda own: own.where(F.col("c") != F.col("leader.c")).select("leader.k", "k")
+    entries = distinct.where(F.get("keys", F.lit(0)) != 0).select("k", F.explode("keys").alias("bucket"))
+    own = in_mixed_buckets(entries, None, F.lit(0))  # first the same leader wherever possible, then many different ones
+    classes = connected(similar(with_leader(own)))
+    own = in_mixed_buckets(own.select("k", "bucket"), classes, F.xxhash64("k", "bucket"))
+    few, large = own.where(F.col("n") <= _SMALL), own.where(F.col("n") > _SMALL)
+    side = lambda k, c: few.select("bucket", F.col("k").alias(k), F.col("c").alias(c))
+    pairs = side("a", "ca").join(side("b", "cb"), "bucket").where("ca < cb").select("a", "b")
+    classes = connected(similar(pairs.union(with_leader(large))).union(classes.toDF("a", "b")))
+    members = cut_lineage(in_mixed_buckets(large.select("k", "bucket"), classes, F.lit(0)).select("k", "c").distinct())
+    if not members.isEmpty():
+        classes = connected(similar(_pairs_by_rare_shingles(texts, members, similarity)).union(classes.toDF("a", "b")))
     joined = copies.join(classes.withColumnRenamed("k", "first"), "first", "left")
     return joined.select(F.col("k").alias(key), F.coalesce("c", "first").alias("class_id"))

@@ -101,6 +101,13 @@ def test_many_near_copies_of_one_text_form_one_class(spark):
     assert near_dedup.near_duplicates(_docs(spark, copies)).select("class_id").distinct().count() == 1
 
 
+def test_near_duplicates_among_many_texts_with_one_long_passage(spark):
+    passage = _words(1, 265)  # makes all texts 0.77 alike; ten more common words make 0.82
+    texts = [f"{passage} {_words(1000 + i // 2, 10)} {_words(2000 + i, 29)}" for i in range(400)]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert [got[i] for i in range(400)] == [i - i % 2 for i in range(400)]
+
+
 def test_mixing_keeps_to_limits(spark):
     texts = [_words(i, 50) for i in range(400)]
     rows = [(i, t, None if i < 20 else "big") for i, t in enumerate(texts)]
