@@ -1,9 +1,10 @@
 """Document fingerprints that stay comparable between very unequal texts.
 
 A fingerprint keeps every hash of a text's twelve-byte shingles that lies
-below a fixed fraction of the hash range. The threshold is the same for all
-texts, so fingerprints can be merged by set union, and the share of one text
-found in another can be estimated however their lengths differ.
+below a fixed fraction of the hash range, and at least the smallest ``LEAST``
+ones, so that short texts can be compared too. It is complete up to a cut-off
+that follows from the fingerprint itself. Two fingerprints are compared, or
+merged by set union, up to the lower of their cut-offs.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from plantflow.llm.flat import flatten, slice_hashes, texts_of
 
 SHINGLE = 12
 FRACTION = 1 / 32
+LEAST = 32
+_LIMIT, _VALUE = np.uint64(int(FRACTION * 2**32)), np.uint64(2**32 - 1)
 _MAX_RANGES, _FAN = 4096, 64
 _BATCH = 2_000_000  # characters compared at once
 
 
-def fingerprints(texts: list[str], fraction: float = FRACTION) -> tuple[np.ndarray, np.ndarray]:
+def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted 32-bit hash values of all texts with the text's number in the upper half, and where each text starts.
 
-    A text shorter than a shingle is one shingle; a text without a hash below
-    the threshold keeps its smallest one. An empty text has no hashes.
+    A text shorter than a shingle is one shingle; a text of fewer than
+    ``LEAST`` different shingles keeps all. An empty text has no hashes.
     """
     data, starts = flatten(texts)
     sizes = np.diff(starts)
@@ -38,25 +41,38 @@ def fingerprints(texts: list[str], fraction: float = FRACTION) -> tuple[np.ndarr
     room = starts[1:][owner] - begins
     whole = (room >= SHINGLE) | (begins == starts[:-1][owner])
     begins, owner, room = begins[whole], owner[whole], room[whole]
-    hashes = slice_hashes(data, begins, begins + np.minimum(room, SHINGLE))
-    low = hashes < np.uint64(int(fraction * 2**64))
-    bare = np.flatnonzero((np.bincount(owner[low], minlength=len(texts)) == 0) & (sizes > 0))
-    if len(bare):
-        first = np.searchsorted(owner, bare)
-        smallest = np.minimum.reduceat(hashes, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]))
-        full = np.flatnonzero(sizes > 0)
-        low[first] = True
-        hashes[first] = smallest[np.searchsorted(full, bare)]
-    found = np.unique((owner[low].astype(np.uint64) << np.uint64(32)) | (hashes[low] >> np.uint64(32)))
+    values = slice_hashes(data, begins, begins + np.minimum(room, SHINGLE)) >> np.uint64(32)
+    low = values < _LIMIT
+    values |= owner.astype(np.uint64) << np.uint64(32)
+    found = np.unique(values[low])
+    few = _sizes(found, len(texts)) < LEAST
+    every = np.unique(values[few[owner]])
+    of = (every >> np.uint64(32)).astype(np.int64)
+    smallest = every[np.arange(len(every)) - np.searchsorted(of, of) < LEAST]
+    found = np.sort(np.concatenate([found[~few[(found >> np.uint64(32)).astype(np.int64)]], smallest]))
     return found, np.searchsorted(found, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
 
 
+def _sizes(values: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount((values >> np.uint64(32)).astype(np.int64), minlength=n)
+
+
+def _cut_offs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The value up to which each fingerprint has all hashes of its text."""
+    size, top = np.diff(starts), np.full(len(starts) - 1, _VALUE)
+    full = size >= LEAST
+    top[full] = np.maximum(values[starts[1:][full] - 1] & _VALUE, _LIMIT - np.uint64(1))
+    return top
+
+
 def likeness(a: np.ndarray, a_starts: np.ndarray, b: np.ndarray, b_starts: np.ndarray) -> np.ndarray:
-    """Share of the smaller fingerprint found in the other, pair by pair; two empty ones are alike."""
-    both = np.bincount((np.intersect1d(a, b, assume_unique=True) >> np.uint64(32)).astype(np.int64), minlength=len(a_starts) - 1)
-    smaller = np.minimum(np.diff(a_starts), np.diff(b_starts))
+    """Share of the smaller fingerprint found in the other up to the lower cut-off, pair by pair; two empty ones are alike."""
+    n = len(a_starts) - 1
     empty = (np.diff(a_starts) == 0) & (np.diff(b_starts) == 0)
-    return np.where(empty, 1.0, both / np.maximum(smaller, 1))
+    top = np.minimum(_cut_offs(a, a_starts), _cut_offs(b, b_starts))
+    a, b = (v[(v & _VALUE) <= top[(v >> np.uint64(32)).astype(np.int64)]] for v in (a, b))
+    smaller = np.minimum(_sizes(a, n), _sizes(b, n))
+    return np.where(empty, 1.0, _sizes(np.intersect1d(a, b, assume_unique=True), n) / np.maximum(smaller, 1))
 
 
 def _hex(values: np.ndarray, starts: np.ndarray) -> list[str]:

@@ -147,6 +147,15 @@ def test_fingerprints_follow_key_order(spark):
     assert got[0].fingerprint == got[1].fingerprint == "" and got[15].near_edited > got[15].near_next
 
 
+def test_fingerprints_of_short_texts_find_the_half_they_share():
+    texts = [_words(i, 60)[: 30 + i] for i in range(270)]
+    edited = [t[: len(t) - len(t) // 2] + _words(1000 + i, 60)[: len(t) // 2] for i, t in enumerate(texts)]
+    near = fingerprints.likeness(*fingerprints.fingerprints(texts), *fingerprints.fingerprints(edited))
+    parts = lambda t: {t[i : i + 12] for i in range(len(t) - 11)}
+    share = [len(parts(t) & parts(e)) / min(len(parts(t)), len(parts(e))) for t, e in zip(texts, edited)]
+    assert near.min() > 0 and np.abs(near - share).mean() < 0.1
+
+
 def test_personal_data(spark):
     text = "Mail jo.x@example.com from 10.0.0.1 or 999.1.1.1, card 4111 1111 1111 1111, call +1 (555) 010-9999."
     docs = _docs(spark, [text] * 40 + ODD + ["+1 (555) 010-9999 4111111111111111 now"])
