@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm.bloom import with_possible
@@ -49,3 +49,20 @@ def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     marked = with_possible(docs, key, dropped)
     hits = marked.where("possible").join(dropped.toDF(key), key, "left_anti")
     return marked.where("not possible").unionByName(hits).select(*docs.columns)
+
+
+def running_total(rows: DataFrame, by: list[str], place: str, value: str, stretch: int) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the rows of the same group with a smaller ``place``.
+
+    Places are unique in a group. Totals are taken over stretches of ``stretch``
+    places first, then inside each, so that no task has to sort a whole group.
+    """
+    own = rows.withColumn("_stretch", F.expr(f"`{place}` div {stretch}"))
+    earlier = lambda by, order, c: F.sum(c).over(Window.partitionBy(*by).orderBy(order)) - F.col(c)
+    sums = own.groupBy(*by, "_stretch").agg(F.sum(value).alias("_sum"))
+    sums = sums.select(*(F.col(c).alias(f"_by{k}") for k, c in enumerate(by)), F.col("_stretch").alias("_at"), earlier(by, "_stretch", "_sum").alias("_earlier"))
+    same = F.col("_stretch") == F.col("_at")
+    for k, c in enumerate(by):
+        same &= F.col(c).eqNullSafe(F.col(f"_by{k}"))
+    inside = own.withColumn("_inside", earlier([*by, "_stretch"], place, value))
+    return inside.join(sums, same).select(*rows.columns, (F.col("_earlier") + F.col("_inside")).alias("before"))

@@ -22,7 +22,7 @@ NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[32, *range(9, 14)]] = False
 
 
-def groups(texts: list[str], size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def groups(texts: list[str], size: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about ``size`` characters; a longer text stands alone."""
     start = total = 0
     for i, t in enumerate(texts):
@@ -85,6 +85,20 @@ def words(data: np.ndarray, starts: np.ndarray, alphabet: np.ndarray = WORD) ->
     return begins, ends, np.searchsorted(begins, starts)
 
 
+def coded_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The byte slices as numbers, the same for equal bytes only, with a dictionary of the different ones."""
+    lengths = ends - starts
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[ragged(starts, lengths)])]).dictionary_encode()
+
+
+def slice_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The numbers and the dictionary of ``coded_slices``."""
+    coded = coded_slices(data, starts, ends)
+    return coded.indices.to_numpy(), coded.dictionary
+
+
 def texts_of(column: pa.Array) -> list[str]:
     """Python texts; NULL becomes the empty text."""
     return [t or "" for t in column.to_pylist()]

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import fingerprints, language_id, mixing, near_dedup, pii, quality_classifier, tokenizer, toxicity, url_filter
+from plantflow.llm import (
+    collocations, fingerprints, language_id, mixing, near_dedup, periodic_runs, pii, quality_classifier, token_files, tokenizer, toxicity, url_filter,
+)
 from plantflow.llm import quality_rules as rules
 from plantflow.llm.common import read_corpus
+from plantflow.session import new_run_dir
 
 URL_RULES = (
     url_filter.UrlRule("com/", allow=True),
@@ -92,3 +98,37 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = pii.personal_data(docs, pii.fit_field(docs))
     count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(_written("certain"), 256).alias("base_sha256"), _written("spans").alias("spans"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """The repeating runs of words in every text: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    # The longest run; of equally long ones that with the smallest start, then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    written = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_file_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of every document to files, and tell from these where each document stands, its size and checksum."""
+    path = new_run_dir(spark, "token-files")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_corpus(spark, source_dir, "documents"), path, model, end_id=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(2)
+            at, raw = ids.offsets.to_pylist(), memoryview(ids.values.to_numpy().astype("<i4")).cast("B")
+            sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(at, at[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([b - a for a, b in zip(at, at[1:])], pa.int64()), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_token_files(spark, path).mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_corpus(spark, source_dir, "documents"))
