@@ -29,17 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plantflow.llm.common import running_total
+from plantflow.llm.common import cut_lineage, running_total
 from plantflow.llm.flat import NOT_SPACE, flatten, groups, ragged, slice_ids, texts_of, words
 
 MAGIC = b"IDS1"
 BLOCK = 4096
 FILE_IDS = 8_000_000  # a longer document has a file of its own
 NULL_KEY = -(2**63)
+_AT_ONCE = 1 << 20  # ids packed together
 _GROUP = 32  # ids that fill whole words whatever their width
 _PLAIN = np.zeros(256, bool)  # ASCII letters and digits
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
-_KNOWN = 500_000  # parts kept with their ids, which takes some 80 MB
+_KNOWN = 700_000  # parts kept with their ids, which takes some 100 MB
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -72,11 +73,11 @@ def file_bytes(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray, bits: int)
     firsts = np.zeros(len(keys) + 1, "<u8")
     np.cumsum(sizes, out=firsts[1:])
     blocks = -(-len(ids) // BLOCK)
-    packed = pack(ids, bits)
+    packed = [pack(ids[a : a + _AT_ONCE], bits).tobytes() for a in range(0, len(ids), _AT_ONCE)]
     head = 32 + 8 * (len(keys) + len(firsts) + blocks + 1)
-    offsets = head + np.minimum(np.arange(blocks + 1) * (BLOCK // 8 * bits), 4 * len(packed))
+    offsets = head + np.minimum(np.arange(blocks + 1) * (BLOCK // 8 * bits), sum(map(len, packed)))
     counts = np.array([bits, BLOCK, blocks], "<u4").tobytes() + np.array([len(keys), len(ids)], "<u8").tobytes()
-    return b"".join([MAGIC, counts, keys.astype("<i8").tobytes(), firsts.tobytes(), offsets.astype("<u8").tobytes(), packed.tobytes()])
+    return b"".join([MAGIC, counts, keys.astype("<i8").tobytes(), firsts.tobytes(), offsets.astype("<u8").tobytes(), *packed])
 
 
 class TokenFile:
@@ -114,16 +115,32 @@ class WordEncoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.known: dict[bytes, bytes] = {}
+        self.plain = Tokenizer(self.tokenizer.model)  # enough for words of ASCII letters
+        self._forget()
         probe = 'He said: "no, (never) 10.5!"'
         parts = re.findall(r"\w+|[^\w\s]+", probe)
         encode = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
-        if encode(probe) != [i for p in parts for i in encode(p)]:
-            raise ValueError("the tokenizer keeps white space or joins words with marks")
+        if encode(probe) != [i for p in parts for i in encode(p)] or encode("Never") != self.plain.encode("never").ids:
+            raise ValueError("the tokenizer keeps white space or capitals, or joins words with marks")
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.marks = np.zeros(256, bool)
         self.marks[[ord(c) for c in ",.;:!?()\"" if c not in special]] = True
 
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[bytes]) -> None:
+        letters = [p for p in parts if p.isalpha()]
+        others = [p for p in parts if not p.isalpha()]
+        for tokenizer, new in ((self.plain, [p.lower().decode() for p in letters]), (self.tokenizer, [p.decode() for p in others])):
+            if new:
+                made = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+                sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(new))
+                self.ids = np.concatenate([self.ids, np.array(made.ids, np.uint32)])
+                self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.known.update(zip(letters + others, range(len(self.known), len(self.known) + len(parts))))
+
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each has."""
         data, starts = flatten(texts)
@@ -137,16 +154,13 @@ class WordEncoder:
         which, different = slice_ids(data, parts, stops)
         different = different.to_pylist()
         if len(self.known) > _KNOWN:
-            self.known = {}
+            self._forget()
         if new := [p for p in different if p not in self.known]:
-            made = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(new, made))
-        found = [self.known[p] for p in different]
-        size = np.array([len(f) // 4 for f in found], np.int64)
-        own, size = (np.cumsum(size) - size)[which], size[which]
+            self._learn(new)
+        place = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[which]
+        own, size = self.starts[place], self.starts[place + 1] - self.starts[place]
         before = np.r_[0, np.cumsum(size)][np.searchsorted(parts, starts)]
-        ids = np.frombuffer(b"".join(found), np.uint32)[ragged(own, size)]
-        return np.insert(ids, before[1:], end_id), np.diff(before) + 1
+        return np.insert(self.ids[ragged(own, size)], before[1:], end_id), np.diff(before) + 1
 
 
 @lru_cache(1)
@@ -177,7 +191,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             texts, own = texts_of(batch.column(1)), batch.column(0).fill_null(NULL_KEY).to_numpy()
-            for a, b in groups(texts):
+            for a, b in groups(texts, 1_500_000):
                 new, size = encoder.encode(texts[a:b], end_id)
                 if total and total + len(new) > FILE_IDS:
                     yield finished()
@@ -223,6 +237,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint")
     number = F.regexp_extract("file", r"-c(\d+)", 1).cast("bigint")
     totals = files.mapInArrow(count, "file string, n bigint").select("file", "n", F.shiftleft(task, 24).bitwiseOR(number).alias("place"))
-    before = running_total(totals, [], "place", "n", 1 << 32).select("file", "before")
+    # One small row per file, stored so that Spark knows its size when it plans the join.
+    before = cut_lineage(running_total(totals, [], "place", "n", 1 << 32).select("file", "before"))
     documents = files.mapInArrow(run, "file string, k bigint, within bigint, ids array<int>")
     return documents.join(before, "file").select(F.col("k").alias(key), (F.col("before") + F.col("within")).alias("start"), "ids")
