@@ -5,18 +5,21 @@ their occurrence. For each of several hash functions, the shingles with the
 smallest values are kept in the order in which they stand in the text; two
 texts that agree on such a tuple are candidates. Unlike plain MinHash this
 asks for the same order, as edits keep it. Candidates count as duplicates if an
-alignment of their shingle sequences matches at least ``similarity`` of all
-shingles of both.
+alignment of their words matches at least ``similarity`` of all words of both,
+so a changed word counts once, though it changes five shingles.
 
-Two texts at the least similarity share half of all buckets. Groups are found
+Two texts that share four fifths of their shingles share half of all buckets.
+Texts with scattered edits share fewer, but are alike enough to those in
+between or to the leader of a bucket. Groups are found
 without comparing all pairs: every member of a bucket is first compared with
 one leader. Buckets that then still hold several classes are looked at again,
 small ones pair by pair across classes. In large ones the texts often share a
 long passage without being alike. These are compared through their rarest
 shingles: of two texts with enough shingles in common, the rarest common one
 stands near the start of both if shingles are sorted from rare to frequent.
-How near follows from the similarity and both lengths, so no pair is lost and
-passages that many texts share make no candidates by themselves.
+How near follows from the similarity and both lengths, so no pair with that
+share of shingles in common is lost, and passages that many texts share make no
+candidates by themselves.
 """
 
 from __future__ import annotations
@@ -36,27 +39,31 @@ from plantflow.llm.flat import flatten, groups, mixed, ragged, slice_hashes, tex
 SHINGLE = 5
 TUPLES, KEPT = 24, 3
 _SMALL = 32
-_CELLS = 1 << 21  # of the table that tells rare shingles from frequent ones
+_CELLS = 1 << 24  # of the table that tells rare shingles from frequent ones
 _PAIRS = 2_000_000  # looked at together
 _TOP = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TUPLES, dtype=np.uint64)
 
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, ignoring case and punctuation, and where each text starts."""
+    data, starts = flatten(texts)
+    begins, ends, first = words(data, starts)
+    return slice_hashes(data, begins, ends, fold_case=True), first
+
+
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the five-word shingles of all texts, ignoring case and punctuation, and where each text starts.
+    """Hashes of the five-word shingles of all texts and where each text starts.
 
     A text of fewer words is one shingle; a text without words has none.
     """
-    data, starts = flatten(texts)
-    begins, ends, first = words(data, starts)
-    h = slice_hashes(data, begins, ends, fold_case=True)
+    h, first = word_hashes(texts)
     count = np.diff(first)
     owner = np.repeat(np.arange(len(texts)), count)
     place = np.arange(len(h)) - first[:-1][owner]
     total = np.zeros(len(h), np.uint64)
     for k in range(SHINGLE):
-        part = np.zeros(len(h), np.uint64)
-        part[: len(h) - k] = h[k:]
+        part = np.concatenate([h[k:], np.zeros(min(k, len(h)), np.uint64)])
         inside = place + k < count[owner]
         total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, part, np.uint64(k + 1))
     whole = (place + SHINGLE <= count[owner]) | (place == 0)
@@ -105,7 +112,7 @@ def order_sketches(texts: list[str]) -> np.ndarray:
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles matched by the best alignment over all shingles of both sequences; 0 if surely below ``least``.
+    """Words matched by the best alignment over all words of both sequences; 0 if surely below ``least``.
 
     Matches off the band in which an alignment can still reach ``least`` are
     left out. Rows of the alignment table are bit vectors.
@@ -149,7 +156,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             keep = np.zeros(len(left), bool)
             for a, b in groups([x + y for x, y in zip(left, right)]):
                 place = {t: i for i, t in enumerate(dict.fromkeys(left[a:b] + right[a:b]))}  # many pairs share a text
-                h, at = shingles(list(place))
+                h, at = word_hashes(list(place))
                 for x in range(a, b):
                     i, j = place[left[x]], place[right[x]]
                     keep[x] = aligned_share(h[at[i] : at[i + 1]], h[at[j] : at[j + 1]], similarity) > 0
@@ -163,14 +170,13 @@ def _frequencies(texts: DataFrame, members: DataFrame, sample_docs: int = 10_000
     """About how many of the members' texts have a shingle, by its hash modulo the table's size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(_CELLS, np.int64)
         for batch in batches:
             part = texts_of(batch.column(0))
             for a, b in groups(part):
-                h, _ = shingles(part[a:b])
-                np.add.at(found, (h % np.uint64(_CELLS)).astype(np.int64), 1)
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["cell", "n"])
+                h, starts = shingles(part[a:b])
+                h = _by_occurrence(h, np.repeat(np.arange(b - a), np.diff(starts)))
+                at, n = np.unique(h % np.uint64(_CELLS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(n)], names=["cell", "n"])
 
     chosen = bounded_sample(members.select("k"), "k", sample_docs)
     cells = texts.join(F.broadcast(chosen), "k", "left_semi").select("t").mapInArrow(count, "cell bigint, n bigint")  # sample_docs bounds the broadcast side
@@ -211,7 +217,7 @@ def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: fl
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part = texts_of(batch.column(2))
-            for a, b in groups(part, 2_000_000):
+            for a, b in groups(part):
                 h, starts = shingles(part[a:b])
                 size = np.diff(starts)
                 owner = np.repeat(np.arange(b - a), size)
@@ -292,7 +298,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column(1))
-            for a, b in groups(texts, 2_000_000):
+            for a, b in groups(texts):
                 keys = order_sketches(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * TUPLES, pa.int32()), pa.array(keys.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), lists], names=["k", "digest", "keys"])
