@@ -46,9 +46,10 @@ def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     A bounded filter passes most documents as they are; only possible hits
     are shuffled to be compared with the dropped keys.
     """
-    marked = with_possible(docs, key, dropped)
-    hits = marked.where("possible").join(dropped.toDF(key), key, "left_anti")
-    return marked.where("not possible").unionByName(hits).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("k"))  # so that no column clashes with a helper's
+    marked = with_possible(packed, "k", dropped)
+    hits = marked.where("possible").join(dropped.toDF("k"), "k", "left_anti").select("row")
+    return marked.where("not possible").select("row").union(hits).select("row.*")
 
 
 def running_total(rows: DataFrame, by: list[str], place: str, value: str, stretch: int) -> DataFrame:

@@ -25,11 +25,12 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
 
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _HINT = re.compile(r"[0-9@]")
 _WITH_HINT = re.compile(r"[0-9@]\S*(?: \S*[0-9@]\S*)*")
 _TOKEN = re.compile(r"\w+|[^\w\s]")
@@ -46,17 +47,28 @@ def luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 and (len(p) <= 3 or not p[:-3].strip("0")) for p in found.split("."))
-    if kind == "email":
-        return True
     digits = re.sub(r"[^0-9]", "", found)
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Matches of an address pattern, looked for from each @, so that long runs of letters take no extra time."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < at and (domain := _DOMAIN.match(text, at + 1)):
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(end, at + 1))
+
+
 def certain_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Matches of each kind's pattern, by kind and start, and those that only just failed their kind's check."""
-    good, doubtful = [], []
+    good, doubtful = [(a, b, "email") for a, b in email_spans(text)], []
     for kind, pattern in _PATTERNS.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "phone" and "+" not in text:
             continue
         for m in pattern.finditer(text):
             if _holds(kind, m[0]):

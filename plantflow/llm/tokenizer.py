@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from plantflow.llm.flat import flatten, groups, ragged, slice_hashes, texts_of
+from plantflow.llm.flat import flatten, groups, ragged, slice_ids, texts_of
 
 _SPACE = "▁"
 _NONE = np.int32(2**31 - 1)
@@ -138,11 +138,12 @@ def encode(table: PieceTable, texts: list[str]) -> tuple[np.ndarray, np.ndarray]
     cut[starts[:-1][starts[:-1] < len(data)]] = True
     begins = np.flatnonzero(cut)
     ends = np.r_[begins[1:], len(data)][: len(begins)]
-    _, sample, same = np.unique(slice_hashes(data, begins, ends), return_index=True, return_inverse=True)
-    lengths = ends[sample] - begins[sample]
-    raw = data[ragged(begins[sample], lengths)]
+    same, different = slice_ids(data, begins, ends)
+    different = different.to_pylist()
+    lengths = np.array([len(d) for d in different], np.int64)
+    raw = np.frombuffer(b"".join(different), np.uint8)
     points = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
-    part = np.repeat(np.arange(len(sample), dtype=np.int32), lengths)[(raw & 0xC0) != 0x80]
+    part = np.repeat(np.arange(len(different), dtype=np.int32), lengths)[(raw & 0xC0) != 0x80]
     symbols, part = merge(table, table.symbol[points], part)
     strange = symbols >= table.size
     if strange.any():  # characters without a piece become their bytes
@@ -151,7 +152,7 @@ def encode(table: PieceTable, texts: list[str]) -> tuple[np.ndarray, np.ndarray]
         count[strange] = [len(c) for c in chars]
         symbols, part, of_strange = np.repeat(symbols, count), np.repeat(part, count), np.repeat(strange, count)
         symbols[of_strange] = table.byte_ids[np.frombuffer(b"".join(chars), np.uint8)]
-    first = np.searchsorted(part, np.arange(len(sample) + 1))
+    first = np.searchsorted(part, np.arange(len(different) + 1))
     size = np.diff(first)
     before = np.r_[0, np.cumsum(size[same])]
     text_ends = before[np.searchsorted(begins, starts[1:])]

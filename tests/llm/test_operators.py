@@ -108,6 +108,35 @@ def test_near_duplicates_among_many_texts_with_one_long_passage(spark):
     assert [got[i] for i in range(400)] == [i - i % 2 for i in range(400)]
 
 
+def test_near_duplicates_find_scattered_edits(spark):
+    r, texts = random.Random(8), []
+    for i in range(60):
+        w = _words(i, 120).split()
+        texts += [" ".join(w), " ".join(x if r.random() > 0.05 else "edited" for x in w)]
+    alike = lambda a, b: near_dedup.aligned_share(*(near_dedup.word_hashes([t])[0] for t in (a, b)), 0.8) > 0
+    pairs = [(i, j) for i in range(120) for j in range(i) if alike(texts[i], texts[j])]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert len(pairs) >= 55 and np.mean([got[i] == got[j] for i, j in pairs]) >= 0.9
+    assert near_dedup.near_duplicates(_docs(spark, ["a b", "c"]).coalesce(1)).count() == 2
+
+
+def test_columns_with_helper_names_stay_as_they_are(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("mine").alias("_block"), F.lit("own").alias("possible"), F.lit(1).alias("row"))
+    left = without(docs, "doc_id", docs.select("doc_id").where("doc_id < 20"))
+    assert left.columns == docs.columns and left.count() == 30
+    assert {tuple(r)[1:] for r in left.collect()} == {("mine", "own", 1)}
+
+
+def test_mixing_passes_every_document_or_refuses(spark):
+    rows = [(i, _words(i, 50), "small" if i < 20 else "big", "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, possible string")
+    mix = mixing.mix_sources(docs, budget_share=None, max_epochs=2.0, rows_per_block=30)
+    got = Counter(r.doc_id for r in mixing.repeated(docs, mix).collect())
+    assert all(got[i] == 1 for i in range(20, 200)) and {got[i] for i in range(20)} <= {1, 2} and sum(got[i] for i in range(20)) >= 38
+    with pytest.raises(ValueError):
+        mixing.mix_sources(docs, budget_share=3.0, max_epochs=2.0)
+
+
 def test_mixing_keeps_to_limits(spark):
     texts = [_words(i, 50) for i in range(400)]
     rows = [(i, t, None if i < 20 else "big") for i, t in enumerate(texts)]
@@ -136,6 +165,17 @@ def test_tokens_equal_the_library(spark):
         assert row.ids == ids and row.decoded == model.decode(ids)
 
 
+def test_words_with_equal_polynomial_hashes_are_encoded_apart():
+    flip = str.maketrans("ab", "ba")
+    one = "a"
+    for _ in range(10):
+        one += one.translate(flip)
+    texts = [one, one.translate(flip)]
+    table, model = tokenizer.PieceTable.load(piece_model()), sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    ids, starts = tokenizer.encode(table, texts)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [model.encode(t, add_eos=True) for t in texts]
+
+
 def test_fingerprints_follow_key_order(spark):
     texts = ODD + [_words(i, 40 + i) for i in range(30)]
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(_docs(spark, texts).repartition(5), rows_per_range=7).collect()}
@@ -167,6 +207,16 @@ def test_personal_data(spark):
     assert "example.com" not in masked[0] and masked[40] is None
 
 
+def test_personal_data_patterns_equal_plain_ones():
+    email, ip, r = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}", random.Random(6)
+    for _ in range(20_000):
+        text = "".join(r.choices("ab1.@%- ", k=r.randint(0, 25)))
+        assert list(pii.email_spans(text)) == [m.span() for m in re.finditer(email, text)]
+        valid = [m.span() for m in re.finditer(ip, text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [(a, b) for a, b, kind in pii.certain_spans(text)[0] if kind == "ip"] == valid
+    assert pii.find_spans("a1" * 500_000 + "@", pii.SpanField()) == ([], [])  # takes seconds, not hours
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ODD).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
