@@ -35,9 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut the corpus to nine tenths of its words, taken from the largest sources; no document repeats."""
-    left_out = mixing.mix_sources(docs, budget_share=0.9, max_epochs=1.0).where("copies = 0").select("doc_id")
-    return without(docs, "doc_id", cut_lineage(left_out))
+    """Even out the sources: every document stays, those of smaller sources come up to twice."""
+    return mixing.repeated(docs, mixing.mix_sources(docs, budget_share=None, max_epochs=2.0))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
