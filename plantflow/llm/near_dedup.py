@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.bloom import with_possible
-from plantflow.llm.common import bounded_sample, cut_lineage
+from plantflow.llm.common import cut_lineage
 from plantflow.llm.flat import flatten, groups, mixed, ragged, slice_hashes, texts_of, words
 
 SHINGLE = 5
@@ -166,8 +166,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return joined.select("a", "b", "ta", "tb").mapInArrow(align, f"a {kind}, b {kind}")
 
 
-def _frequencies(texts: DataFrame, members: DataFrame, sample_docs: int = 10_000) -> np.ndarray:
-    """About how many of the members' texts have a shingle, by its hash modulo the table's size."""
+def _frequencies(wanted: DataFrame) -> np.ndarray:
+    """How many texts have a shingle, or more, by its hash modulo the table's size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,8 +178,7 @@ def _frequencies(texts: DataFrame, members: DataFrame, sample_docs: int = 10_000
                 at, n = np.unique(h % np.uint64(_CELLS), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(n)], names=["cell", "n"])
 
-    chosen = bounded_sample(members.select("k"), "k", sample_docs)
-    cells = texts.join(F.broadcast(chosen), "k", "left_semi").select("t").mapInArrow(count, "cell bigint, n bigint")  # sample_docs bounds the broadcast side
+    cells = wanted.select("t").mapInArrow(count, "cell bigint, n bigint")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()  # at most _CELLS rows
     table = np.ones(_CELLS, np.uint16)
     table[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), 65535)
@@ -212,7 +211,8 @@ def fitting_pairs(c: np.ndarray, n: np.ndarray, top: np.ndarray, least: float) -
 
 def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a, b) of members (k, c) of different classes that can be similar, and some more; pairs may repeat."""
-    table, kind = _frequencies(texts, members), texts.schema["k"].dataType.simpleString()
+    wanted = with_possible(texts, "k", members.select("k")).where("possible").drop("possible").join(members, "k")
+    table, kind = _frequencies(wanted), texts.schema["k"].dataType.simpleString()
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,11 +222,12 @@ def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: fl
                 size = np.diff(starts)
                 owner = np.repeat(np.arange(b - a), size)
                 h = _by_occurrence(h, owner)
-                order = np.lexsort((h, table[(h % np.uint64(_CELLS)).astype(np.int64)], owner))
+                often = table[(h % np.uint64(_CELLS)).astype(np.int64)]
+                order = np.lexsort((h, often, owner))
                 n = size[owner]
                 left = n - (np.arange(len(h)) - starts[:-1][owner])  # this shingle and all more frequent ones
                 top = np.floor((1 + similarity) / similarity * left - n + 1e-6).astype(np.int64)
-                near = top >= similarity * n - 1e-6
+                near = (top >= similarity * n - 1e-6) & (often[order] > 1)  # a shingle of one text makes no pair
                 rows = pa.array(a + owner[near])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(h[order][near].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[near]), pa.array(top[near])],
@@ -266,8 +267,7 @@ def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: fl
         if held:
             yield from across(pa.Table.from_batches(held))
 
-    wanted = with_possible(texts, "k", members.select("k")).where("possible").drop("possible")
-    rare = wanted.join(members, "k").select("k", F.xxhash64("c").alias("c"), "t").mapInArrow(rarest, f"shingle bigint, k {kind}, c bigint, n bigint, top bigint")
+    rare = wanted.select("k", F.xxhash64("c").alias("c"), "t").mapInArrow(rarest, f"shingle bigint, k {kind}, c bigint, n bigint, top bigint")
     return rare.repartition("shingle").sortWithinPartitions("shingle", "n").mapInArrow(pair, f"a {kind}, b {kind}")
 
 
