@@ -34,13 +34,13 @@ from plantflow.llm.flat import NOT_SPACE, flatten, groups, ragged, slice_ids, te
 
 MAGIC = b"IDS1"
 BLOCK = 4096
-FILE_IDS = 8_000_000  # a longer document has a file of its own
+FILE_IDS = 4_000_000  # a longer document has a file of its own
 NULL_KEY = -(2**63)
 _AT_ONCE = 1 << 20  # ids packed together
 _GROUP = 32  # ids that fill whole words whatever their width
 _PLAIN = np.zeros(256, bool)  # ASCII letters and digits
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
-_KNOWN = 700_000  # parts kept with their ids, which takes some 100 MB
+_KNOWN = 300_000  # parts kept with their ids, which takes some 60 MB
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -191,7 +191,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             texts, own = texts_of(batch.column(1)), batch.column(0).fill_null(NULL_KEY).to_numpy()
-            for a, b in groups(texts, 1_500_000):
+            for a, b in groups(texts):
                 new, size = encoder.encode(texts[a:b], end_id)
                 if total and total + len(new) > FILE_IDS:
                     yield finished()
