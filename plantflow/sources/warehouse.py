@@ -1,7 +1,11 @@
 """A folder of Parquet tables: the store the jobs write to.
 
 Each table is a sub-folder ``<root>/<name>``. Derived tables are rewritten in
-full. The raw fact table instead grows by *batches*: each batch is one
+full: each rewrite is a new ``version=<n>`` folder, written aside and renamed
+into place, and readers take the latest. They see the old table or the new one,
+also when a rewrite stops halfway, and a query that has begun goes on with the
+version it began with. The version before the latest stays for such queries;
+older ones are removed if the same ``Warehouse`` object wrote them. The raw fact table instead grows by *batches*: each batch is one
 ``load_batch=<id>`` partition, written to a staging folder and then renamed
 into place, so readers see all of a batch or none of it, and a replayed batch
 id finds its partition present and writes nothing.
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
+VERSION = "version"
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: dict[str, list[int]] = {}  # versions made by this object
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -43,7 +49,7 @@ class Warehouse:
         if not self.database:
             return
         ident = f"`{self.database}`.`{name}`"
-        location = self.path(name).replace("'", "\\'")
+        location = self._rows_path(name).replace("'", "\\'")
         try:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING parquet LOCATION '{location}'")
         except AnalysisException as exc:
@@ -52,6 +58,8 @@ class Warehouse:
             raise
         if partitioned:
             self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {ident}")
 
     # -- paths -------------------------------------------------------------
@@ -59,6 +67,15 @@ class Warehouse:
         """The folder of table ``name``."""
         return f"{self.root}/{name}"
 
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the complete versions of a rewritten table, oldest first."""
+        return sorted(int(v) for v in self.partition_values(name, VERSION))
+
+    def _rows_path(self, name: str) -> str:
+        """The folder that holds the table's current rows."""
+        found = self.versions(name)
+        return f"{self.path(name)}/{VERSION}={found[-1]}" if found else self.path(name)
+
     def _fs_path(self, path: str):
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,7 +103,7 @@ class Warehouse:
         as empty, as bootstrapping treats it.
         """
         try:
-            df = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self._rows_path(name))
         except AnalysisException as exc:
             if schema is not None and ("UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc)):
                 log.warning("table %s at %s holds no data; reading it as empty", name, self.path(name))
@@ -107,7 +124,7 @@ class Warehouse:
         if not self.exists(name):
             return True
         try:
-            return self.spark.read.parquet(self.path(name)).isEmpty()
+            return self.spark.read.parquet(self._rows_path(name)).isEmpty()
         except AnalysisException as exc:
             if "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return True
@@ -115,10 +132,29 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table's content with ``df`` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace the table's content with ``df`` at once and return the stored table.
+
+        ``df`` may read the table itself. Of two rewrites at the same time, the
+        one that ends second fails and leaves the other's result.
+        """
+        number = (self.versions(name) or [0])[-1] + 1
+        self._commit(name, df, f"{VERSION}={number}")
+        own = self._written.setdefault(name, [])
+        own.append(number)
+        while own[0] < number - 1:
+            fs, old = self._fs_path(f"{self.path(name)}/{VERSION}={own.pop(0)}")
+            fs.delete(old, True)
         self._register(name, partitioned=False)
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={number}")
+
+    def _commit(self, name: str, df: DataFrame, folder: str) -> None:
+        """Write ``df`` aside, then rename it to ``folder`` of table ``name``, which must not exist."""
+        staging = f"{self.path(name)}/_staging/{folder}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(staging)
+        fs, src = self._fs_path(staging)
+        _, dst = self._fs_path(f"{self.path(name)}/{folder}")
+        if fs.exists(dst) or not fs.rename(src, dst):
+            raise RuntimeError(f"could not commit {folder} of {name}")
 
     def overwrite_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """``overwrite`` that also returns the number of rows stored.
@@ -158,12 +194,7 @@ class Warehouse:
         final = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}"
         if self._exists(final):
             return False
-        staging = f"{self.path(name)}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(staging)
-        fs, src = self._fs_path(staging)
-        _, dst = self._fs_path(final)
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not commit batch {batch_id} of {name}")
+        self._commit(name, df, f"{BATCH_COLUMN}={batch_id}")
         self._register(name, partitioned=True)
         return True
 
