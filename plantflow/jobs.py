@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantflow import schemas
 from plantflow.operators import checks
-from plantflow.plans import cleaning, marts, quality, reports, risk
+from plantflow.plans import availability, cleaning, marts, quality, reports, risk, tracing, workers
 from plantflow.plans.refresh import REPORT_TABLE as REFRESH_REPORT
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.session import new_run_dir
@@ -201,6 +201,7 @@ def _facts_and(name: str, *dims: str):
 machine_monthly_summary = _facts_and("machine_monthly_summary", "clean_machines")
 branch_daily_summary = _facts_and("branch_daily_summary", "clean_machines")
 operator_output = _facts_and("operator_output", "clean_operators")
+operator_monthly_summary = _facts_and("operator_monthly_summary", "clean_operators")
 status_by_branch = _facts_and("status_by_branch", "clean_machines", "clean_status")
 maintenance_rate_by_machine = _facts_and("maintenance_rate_by_machine")
 efficiency_by_branch = _facts_and("efficiency_by_branch", "clean_machines")
@@ -222,6 +223,30 @@ def approx_distinct_ids_by_day(spark: SparkSession, source_dir: str) -> DataFram
     return reports.approx_distinct_ids_by_day(read_table(spark, source_dir, "production_list"))
 
 
+def duplicate_operator_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worker ids that share a tax ID, phone or e-mail, as groups."""
+    return workers.duplicate_operator_groups(cleaning.clean_operators(read_table(spark, source_dir, "operator_list")))
+
+
+def machine_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes that each machine spent in each status, by day."""
+    statuses = cleaning.clean_status(read_table(spark, source_dir, "status_table"))
+    return availability.machine_availability(read_table(spark, source_dir, "machine_status_log"), statuses)
+
+
+def trace_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every message of the topic."""
+    return tracing.trace_messages(read_table(spark, source_dir, "raw_messages"))
+
+
+def restated_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production dates whose figures change when the latest 15 days of landings are loaded."""
+    facts = read_table(spark, source_dir, "production_list")
+    landed = read_table(spark, source_dir, "landed_records")
+    late = landing.load_to_raw(_store(spark, "restated_days"), landed, landing.latest_ingest_date(landed))
+    return tracing.restated_days(cleaning.clean_production(facts), cleaning.clean_production(facts.unionByName(late)))
+
+
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing date, records that arrived more than 14 days after production."""
     return reports.late_arrivals_report(read_table(spark, source_dir, "landed_records"))

@@ -135,6 +135,19 @@ def operator_output(p: DataFrame, operators: DataFrame) -> DataFrame:
     )
 
 
+def operator_monthly_summary(p: DataFrame, operators: DataFrame) -> DataFrame:
+    """Per worker id and month: runs, units, value and maintenance events, with the cleaned name."""
+    per = p.groupBy("operator_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("units_produced").alias("units"),
+        rounded(exact_sum(F.col("production_value")), 2).alias("value"),
+        F.count_if("maintenance").alias("maintenance_events"),
+    )
+    return lookup(per, "operator_id", operators, "operator_id", ["operator_name"]).select(
+        "operator_id", "year", "month", "operator_name", "facts", "units", "value", "maintenance_events"
+    )
+
+
 def status_by_branch(p: DataFrame, machines: DataFrame, statuses: DataFrame) -> DataFrame:
     """Facts per cleaned branch and status description."""
     per = p.groupBy("machine_id", "production_status").agg(F.count(F.lit(1)).alias("n"))

@@ -69,6 +69,14 @@ RAW_MESSAGES = T.StructType(
     ]
 )
 
+MACHINE_STATUS_LOG = T.StructType(
+    [
+        T.StructField("machine_id", T.StringType()),
+        T.StructField("status_id", T.IntegerType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 # One record of a message body as sent. Every field is read as text first so
 # that a mistyped value never nulls its whole message; typing happens later.
 WIRE_RECORD_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in FACT_COLUMNS])

@@ -10,6 +10,7 @@ SCHEMAS = {
     **schemas.RAW_TABLES,
     "raw_messages": schemas.RAW_MESSAGES,
     "landed_records": schemas.LANDED_RECORDS,
+    "machine_status_log": schemas.MACHINE_STATUS_LOG,
 }
 
 
