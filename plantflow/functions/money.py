@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 # Values below 10^16 with up to six decimals are represented exactly. A wider
 # type would leave the division in ``ratio`` too few fractional digits.
 MONEY = T.DecimalType(22, 6)
+LARGEST_EXACT = 1e16
 
 
 def exact(c: Column) -> Column:
@@ -24,7 +25,7 @@ def exact(c: Column) -> Column:
     number = c.cast(T.DoubleType())
     finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
     too_large = F.raise_error(F.concat(F.lit("value too large for exact sums: "), number.cast("string"))).cast(MONEY)
-    return F.when(F.abs(number) < F.lit(1e16), c.try_cast(MONEY)).when(finite, too_large)
+    return F.when(F.abs(number) < F.lit(LARGEST_EXACT), c.try_cast(MONEY)).when(finite, too_large)
 
 
 def exact_sum(c: Column) -> Column:

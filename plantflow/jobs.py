@@ -410,7 +410,7 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consume the topic as a stream and return the landed records."""
     store = _store(spark, "stream_ingest")
     landing_path = _ingest(spark, source_dir, store)
-    return spark.read.parquet(landing_path).select(*STREAM_INGEST_COLUMNS)
+    return spark.read.schema(schemas.LANDING_FILES).parquet(landing_path).select(*STREAM_INGEST_COLUMNS)
 
 
 def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,6 +50,16 @@ def _followed(body: Column) -> Column:
     return F.concat(F.lit('{"body":['), body, F.lit(f'],"{_END}":1}}'))
 
 
+def _closed(text: Column) -> Column:
+    """False for text that only looks whole between brackets, such as ``[..]],"x":[[..]``.
+
+    A single value also fits into an object; text with a bracket too many does
+    not. Only text with an array before another name is parsed for this.
+    """
+    inside = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(f',"{_END}":1}}')), T.StructType().add(_END, T.IntegerType()), _STRICT_JSON)
+    return ~text.rlike(r'\][ \t\n\r]*,[ \t\n\r]*"') | F.coalesce(inside[_END] == 1, F.lit(False))
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Per message: position, key text, unquoted key, key date, parsed body and reason.
 
@@ -84,6 +94,7 @@ def classify(messages: DataFrame) -> DataFrame:
         & text.rlike(r"\][ \t\n\r]*$")
         & F.col("_parsed").isNotNull()
         & ~F.exists("_parsed", lambda r: r.isNull())
+        & _closed(text)
     )
     staged = parsed.select(
         "kafka_partition",
@@ -99,7 +110,7 @@ def classify(messages: DataFrame) -> DataFrame:
     )
     whole = F.try_parse_json(_followed(F.col("_value_text")))
     single = (F.try_variant_get(whole, f"$.{_END}", "int") == 1) & F.try_variant_get(whole, "$.body[1]", "variant").isNull()
-    valid_json = F.is_valid_utf8(F.col("_value_text")) & F.coalesce(single, F.lit(False))
+    valid_json = F.is_valid_utf8(F.col("_value_text")) & F.coalesce(single & _closed(F.col("_value_text")), F.lit(False))
     reason = (
         F.when(F.col("_null_value"), F.lit(None).cast("string"))
         .when(F.col("_null_key"), F.lit("null_key"))

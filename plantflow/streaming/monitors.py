@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantflow import schemas
-from plantflow.functions.money import exact_sum, rounded
+from plantflow.functions.money import LARGEST_EXACT, exact_sum, rounded
 from plantflow.sources import messages
 from plantflow.sources.warehouse import BATCH_COLUMN, Warehouse
 from plantflow.streaming.topic import TopicSource, read_topic
@@ -43,12 +43,19 @@ def arrivals_by_day(stream: DataFrame) -> DataFrame:
 
 
 def machine_activity(stream: DataFrame) -> DataFrame:
-    """Per machine id as sent: records, units, exact value and latest key date."""
+    """Per machine id as sent: records, units, exact value and latest key date.
+
+    Values too large for exact sums have no cents to lose and are added up as
+    they are, so that one of them does not stop the stream.
+    """
     r = messages.landable_records(stream)
+    size = F.abs("production_value")
+    huge = (size >= LARGEST_EXACT) & (size < float("inf"))  # infinities and NaN count as missing, as in exact sums
     return r.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("units_produced").alias("units"),
-        exact_sum(F.col("production_value")).alias("value_exact"),
+        exact_sum(F.when(~huge, F.col("production_value"))).alias("value_exact"),
+        F.sum(F.when(huge, F.col("production_value"))).alias("value_huge"),
         F.max("ingest_date").alias("last_ingest_date"),
     )
 
@@ -126,7 +133,9 @@ def current_totals(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def _present(out: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "value_exact" in out.columns:
-        return out.select(*keys, "records", "units", rounded(F.col("value_exact"), 2).alias("value"), "last_ingest_date")
+        value = rounded(F.col("value_exact"), 2)
+        value = F.when(F.col("value_huge").isNull(), value).otherwise(F.coalesce(value, F.lit(0.0)) + F.col("value_huge"))
+        return out.select(*keys, "records", "units", value.alias("value"), "last_ingest_date")
     return out
 
 
