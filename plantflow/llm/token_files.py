@@ -189,7 +189,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             made = file_bytes(np.concatenate(keys), np.concatenate(sizes), np.concatenate(ids), bits)
             return pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], names=["content"])
 
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):  # few texts are Python objects at once
             texts, own = texts_of(batch.column(1)), batch.column(0).fill_null(NULL_KEY).to_numpy()
             for a, b in groups(texts):
                 new, size = encoder.encode(texts[a:b], end_id)
