@@ -47,3 +47,24 @@ def key_date(message_key: Column) -> Column:
     """The date in a message key's first 8 characters (ddMMyyyy), or NULL."""
     head = F.substring(message_key, 1, 8)
     return F.when(head.rlike(r"^[0-9]{8}\z"), F.try_to_date(head, "ddMMyyyy"))
+
+
+# -- other plain spellings, for records that were rejected -------------------------------
+
+
+def date_any_order(text: Column) -> Column:
+    """``iso_date``, or dd/MM/yyyy text of a real calendar date."""
+    t = F.trim(text)
+    return F.coalesce(iso_date(text), F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(t, "dd/MM/yyyy")))
+
+
+def whole_number_text(text: Column) -> Column:
+    """``int_text``, also with a decimal point and zeros behind it ("45.0")."""
+    t = F.trim(text)
+    return F.coalesce(int_text(text), F.when(t.rlike(r"^[+-]?[0-9]+\.0+\z"), int_text(F.substring_index(t, ".", 1))))
+
+
+def comma_number_text(text: Column) -> Column:
+    """``number_text``, also with a decimal comma before one or two final digits ("1234,56")."""
+    t = F.trim(text)
+    return F.coalesce(number_text(text), F.when(t.rlike(r"^[^.,]*,[0-9]{1,2}\z"), number_text(F.replace(t, F.lit(","), F.lit(".")))))

@@ -17,10 +17,10 @@ from plantflow.plans import availability, cleaning, marts, quality, reports, ris
 from plantflow.plans.refresh import REPORT_TABLE as REFRESH_REPORT
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.session import new_run_dir
-from plantflow.sources import landing, messages, seeds
+from plantflow.sources import landing, messages, repairs, seeds
 from plantflow.sources.tables import read_table
 from plantflow.sources.warehouse import Warehouse
-from plantflow.streaming import ingest, monitors, topic
+from plantflow.streaming import ingest, monitors, stops, topic
 
 
 def _store(spark: SparkSession, label: str) -> Warehouse:
@@ -335,6 +335,13 @@ def append_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("production_list", schemas.PRODUCTION_LIST)
 
 
+def repair_rejected_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected records of each key's latest landing, repaired where another spelling explains them."""
+    store = _store(spark, "repair_rejected_records")
+    store.replace_with_batch("production_list", read_table(spark, source_dir, "production_list"), "seed")
+    return repairs.repair_rejected(store, read_table(spark, source_dir, "landed_records"))
+
+
 def bootstrap_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed a new store's four raw tables from the given tables."""
     store = _store(spark, "bootstrap_tables")
@@ -447,3 +454,13 @@ def _monitor(name: str):
 stream_arrivals_by_day = _monitor("stream_arrivals_by_day")
 stream_machine_activity = _monitor("stream_machine_activity")
 stream_reject_counts = _monitor("stream_reject_counts")
+
+
+def stream_machine_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the status log in segments of 25,000 reports and return every stop."""
+    store = _store(spark, "stream_machine_stops")
+    segments = store.path("status_log")
+    read_table(spark, source_dir, "machine_status_log").write.option("maxRecordsPerFile", 25_000).parquet(segments)
+    path = store.path("stops")
+    _await(stops.follow_stops(stops.read_status_log(spark, segments), path, store.path("_checkpoints/stops")))
+    return stops.current_stops(spark, path)

@@ -8,15 +8,17 @@ not yet loaded, types it by column name and appends it to the raw fact table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow import schemas
 from plantflow.functions.parsing import failed, fits_int, int_text, iso_date, number_text
 from plantflow.functions.text import base_name
+from plantflow.sources.compaction import read_zone
 from plantflow.sources.warehouse import Warehouse
 
 LOOKBACK_DAYS = 15
@@ -52,19 +54,20 @@ def land_records(records: DataFrame, path: str) -> None:
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The landing zone with the date from its folders and each row's file path.
+    """The landing zone with the date from its folders and the path of the file each row landed in.
 
     Files are read with the declared columns, so none is opened to find its
     schema; a column that a file lacks reads as NULL, and a folder in which
-    nothing has landed yet as no rows.
+    nothing has landed yet as no rows. Dates that ``compact_landing`` has
+    rewritten are read from their large files.
     """
     try:
-        df = spark.read.schema(schemas.LANDING_FILES).parquet(path)
+        df = read_zone(spark, path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schemas.LANDING_FILES).select(*LANDED_COLUMNS, F.lit("").alias("file_name"))
-    return df.select(*LANDED_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
+    return df.select(*LANDED_COLUMNS, "file_name")
 
 
 # -- selecting what to load --------------------------------------------------------------
@@ -93,17 +96,31 @@ def latest_per_key(landed: DataFrame) -> DataFrame:
     a semi join on (key, offset), so no key's rows are ever gathered in one
     window partition.
     """
-    rows = pending(landed)
+    return latest_landings(pending(landed))
+
+
+def latest_landings(rows: DataFrame) -> DataFrame:
+    """Each message key's rows with its largest offset, loaded or not."""
     latest = rows.groupBy("message_key").agg(F.max("kafka_offset").alias("kafka_offset"))
-    return rows.join(latest, ["message_key", "kafka_offset"], "left_semi").select(*landed.columns)
+    return rows.join(latest, ["message_key", "kafka_offset"], "left_semi").select(*rows.columns)
 
 
 # -- typing ------------------------------------------------------------------------------
 
-TYPED_ORDER = ["production_date", "production_status", "units_produced", "maintenance_time", "maintenance_cost"]
+# How each typed column is read, in the order in which failures are looked for.
+PARSERS = {
+    "production_date": iso_date,
+    "production_status": fits_int,
+    "units_produced": fits_int,
+    "maintenance_time": int_text,
+    "maintenance_cost": number_text,
+}
+TYPED_ORDER = list(PARSERS)
 
 
-def conform_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform_records(
+    landed: DataFrame, keep: tuple[str, ...] = (), parsers: dict[str, Callable[[Column], Column]] = PARSERS
+) -> DataFrame:
     """Type landed records by column name as the raw fact table's columns.
 
     A value that cannot be converted becomes NULL and ``bad_column`` names the
@@ -112,13 +129,7 @@ def conform_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     landing columns named in ``keep``.
     """
     raw = {c: F.col(c) for c in TYPED_ORDER}
-    typed = {
-        "production_date": iso_date(raw["production_date"]),
-        "production_status": fits_int(raw["production_status"]),
-        "units_produced": fits_int(raw["units_produced"]),
-        "maintenance_time": int_text(raw["maintenance_time"]),
-        "maintenance_cost": number_text(raw["maintenance_cost"]),
-    }
+    typed = {c: parsers[c](raw[c]) for c in TYPED_ORDER}
     bad = F.lit(None).cast("string")
     for c in reversed(TYPED_ORDER):
         bad = F.when(failed(raw[c], typed[c]), F.lit(c)).otherwise(bad)

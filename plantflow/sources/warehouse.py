@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -138,7 +139,7 @@ class Warehouse:
         one that ends second fails and leaves the other's result.
         """
         number = (self.versions(name) or [0])[-1] + 1
-        self._commit(name, df, f"{VERSION}={number}")
+        self.commit(name, df.write.parquet, f"{VERSION}={number}")
         own = self._written.setdefault(name, [])
         own.append(number)
         while own[0] < number - 1:
@@ -147,10 +148,10 @@ class Warehouse:
         self._register(name, partitioned=False)
         return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={number}")
 
-    def _commit(self, name: str, df: DataFrame, folder: str) -> None:
-        """Write ``df`` aside, then rename it to ``folder`` of table ``name``, which must not exist."""
+    def commit(self, name: str, write: Callable[[str], None], folder: str) -> None:
+        """Let ``write`` fill a new folder aside, then rename it to ``folder`` of table ``name``, which must not exist."""
         staging = f"{self.path(name)}/_staging/{folder}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(staging)
+        write(staging)
         fs, src = self._fs_path(staging)
         _, dst = self._fs_path(f"{self.path(name)}/{folder}")
         if fs.exists(dst) or not fs.rename(src, dst):
@@ -194,7 +195,7 @@ class Warehouse:
         final = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}"
         if self._exists(final):
             return False
-        self._commit(name, df, f"{BATCH_COLUMN}={batch_id}")
+        self.commit(name, df.write.parquet, f"{BATCH_COLUMN}={batch_id}")
         self._register(name, partitioned=True)
         return True
 

@@ -101,13 +101,13 @@ def run_monitor(
     return writer.start()
 
 
-def _latest(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in updates.columns if c not in (*keys, "batch_id")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
     return latest.select(*keys, "v.*")
 
 
-def _all_updates(spark: SparkSession, name: str, path: str) -> DataFrame:
+def all_updates(spark: SparkSession, path: str) -> DataFrame:
     """Latest snapshot (if any) plus the updates written after it, with batch ids."""
     store = Warehouse(spark, path)
     updates = spark.read.parquet(store.path("updates"))
@@ -128,7 +128,7 @@ def current_totals(spark: SparkSession, name: str, path: str) -> DataFrame:
     if not Warehouse(spark, path).exists("updates"):
         empty = build(spark.createDataFrame([], schemas.RAW_MESSAGES))
         return _present(empty, keys)
-    return _present(_latest(_all_updates(spark, name, path), keys).drop("batch_id"), keys)
+    return _present(latest_updates(all_updates(spark, path), keys).drop("batch_id"), keys)
 
 
 def _present(out: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,11 +146,11 @@ def snapshot_totals(spark: SparkSession, name: str, path: str) -> int:
     named by the last batch id it covers, which is returned. Nothing is deleted.
     """
     _, keys = MONITORS[name]
-    merged = _all_updates(spark, name, path)
+    merged = all_updates(spark, path)
     upto = merged.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
-    snapshot = _latest(merged, keys).withColumn("batch_id", F.lit(upto).cast("int"))
+    snapshot = latest_updates(merged, keys).withColumn("batch_id", F.lit(upto).cast("int"))
     Warehouse(spark, path).append_batch(SNAPSHOTS, snapshot, str(upto))
     return int(upto)
 
