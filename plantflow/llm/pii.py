@@ -4,8 +4,12 @@ Plain patterns with checks (part ranges, digit counts, Luhn sums) find the
 certain spans. A semi-Markov conditional random field adds those that the
 patterns miss: it scores whole candidate spans by their features and chooses
 boundaries and kinds of a region together by dynamic programming over spans of
-bounded length. It is fitted on regions in which the patterns leave no doubt;
-regions with a match that failed its check are not used.
+bounded length. Only spans that keep a kind's rules are candidates: cards need a
+valid check digit, and phone numbers without + must not look like dates or
+grouped numbers. The field is fitted on regions of up to 200 characters in which
+the patterns leave no doubt. Regions with a match that failed its check, or with
+other numbers of 7 or more digits, are not used, as these may be personal data.
+Phone numbers are also shown to it as written at home, without + and country code.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ _WITH_HINT = re.compile(r"[0-9@]\S*(?: \S*[0-9@]\S*)*")
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 _EDGE = ".,;:!?\"'<>[]{}|*#$%&"
 MAX_TOKENS = 16
+_LONG_NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+_LOCAL_PHONE = re.compile(r"\(?[0-9][\x20().0-9-]+[0-9]")
+_NOT_A_PHONE = re.compile(r"[0-9]+|[0-9]{1,3}(?:[\x20.][0-9]{3})+|(?:[0-9]{4}([.-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([.-])[0-9]{2}\2[0-9]{4})(?:\x20.*)?")
+_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}\x20")
 
 
 def luhn(digits: str) -> bool:
@@ -51,6 +59,35 @@ def _holds(kind: str, found: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
+def _possible(kind: str, region: str, a: int, b: int) -> bool:
+    """True if a span keeps the rules of its kind, whatever its spelling."""
+    span = region[a:b]
+    if kind == "email":
+        return "@" in span.strip("@")
+    if kind == "ip":
+        return span.count(".") == 3 and re.fullmatch(r"[0-9.]+", span) is not None and all(span.split(".")) and _holds("ip", span)
+    digits = sum(c.isdigit() for c in span)
+    if any(c.isalpha() for c in span) or digits < 9:
+        return False
+    if re.search(r"[0-9][\x20-]?\Z", region[max(0, a - 2) : a]) or re.match(r"[\x20-]?[0-9]", region[b : b + 2]):
+        return False  # a piece of a longer number
+    if kind == "card":
+        return _holds("card", span)
+    if span[0] == "+":
+        return _holds("phone", span)
+    return digits <= 15 and span.count("(") == span.count(")") and bool(_LOCAL_PHONE.fullmatch(span)) and not _NOT_A_PHONE.fullmatch(span)
+
+
+def at_home(region: str, spans: list[Span]) -> tuple[str, list[Span]] | None:
+    """A region whose only span is a phone number, with its country code left out."""
+    if len(spans) == 1 and spans[0][2] == "phone" and (code := _COUNTRY_CODE.match(region, spans[0][0])):
+        a, b = spans[0][0], spans[0][1] - len(code[0])
+        shorter = region[:a] + region[code.end() :]
+        if _possible("phone", shorter, a, b):
+            return shorter, [(a, b, "phone")]
+    return None
+
+
 def email_spans(text: str) -> Iterator[tuple[int, int]]:
     """Matches of an address pattern, looked for from each @, so that long runs of letters take no extra time."""
     end, at = 0, text.find("@")
@@ -121,7 +158,10 @@ class SpanField:
                 a, b = at[i][0], at[j][1]
                 if not _HINT.search(region, a, b):
                     continue
-                arcs += [(i, j + 1, k, f) for f in [_features(region, a, b)] for k in KINDS]
+                kinds = [k for k in KINDS if _possible(k, region, a, b)]
+                if kinds:
+                    features = _features(region, a, b)
+                    arcs += [(i, j + 1, k, features) for k in kinds]
         return at, arcs
 
     def _score(self, kind: str, features: list[str]) -> float:
@@ -208,6 +248,7 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_d
                     if len(region) <= 200:
                         good, doubtful = certain_spans(region)
                         inside = [g for g in good if not any(o is not g and o[0] <= g[0] and g[1] <= o[1] for o in good)]
+                        doubtful += [(*m.span(), "") for m in _LONG_NUMBER.finditer(region)]
                         if all(any(g[0] <= d[0] and d[1] <= g[1] for g in inside) for d in doubtful):
                             found.append((region, inside))
             yield pa.RecordBatch.from_arrays(
@@ -218,7 +259,8 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_d
     some = docs.where(share_of(F.col(key), min(1.0, sample_docs / max(1, docs.count())))).select(text)
     rows = some.mapInArrow(clear, "region string, spans array<struct<a: int, b: int, kind: string>>").distinct()
     rows = rows.orderBy(F.xxhash64("region"), "region").limit(sample_regions).collect()
-    return SpanField().fit([(r.region, [(s.a, s.b, s.kind) for s in r.spans]) for r in rows])
+    known = [(r.region, [(s.a, s.b, s.kind) for s in r.spans]) for r in rows]
+    return SpanField().fit(known + [home for k in known if (home := at_home(*k))])
 
 
 def personal_data(docs: DataFrame, field: SpanField, key: str = "doc_id", text: str = "text") -> DataFrame:

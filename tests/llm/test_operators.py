@@ -86,6 +86,37 @@ def test_languages(spark, odd):
     assert language_id.identify_languages(odd).count() == odd.count()
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    known = {
+        "en": "all human beings are born free and equal in dignity and rights they are endowed with reason and conscience",
+        "de": "alle menschen sind frei und gleich an würde und rechten geboren sie sind mit vernunft und gewissen begabt",
+        "es": "todos los seres humanos nacen libres e iguales en dignidad y derechos dotados como están de razón y conciencia",
+        "fr": "tous les êtres humains naissent libres et égaux en dignité et en droits ils sont doués de raison et de conscience",
+    }
+    other = [
+        "questa macchina produce molti pezzi ogni giorno e gli operai lavorano nella fabbrica della città",
+        "wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心",
+        "все люди рождаются свободными и равными в своем достоинстве и правах",
+    ]
+    rows = [(t, k) for k, t in known.items() for _ in range(10)] + [(t, None) for t in other] + [(other[1], "pl")]
+    docs = spark.createDataFrame([(i, t, k, None) for i, (t, k) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in language_id.identify_languages(docs).collect()}
+    assert all(got[i].identified and got[i].language == rows[i][1] for i in range(40))
+    assert not any(got[i].identified or got[i].text_language for i in range(40, 45))
+
+
+def test_phone_numbers_without_country_code(spark):
+    """The numbers are made up for the test."""
+    texts = [f"call +1 ({200 + i}) 555-{1000 + 37 * i} or ask room {i}" for i in range(60)] + [f"we sold {i} parts in {1990 + i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = pii.fit_field(docs)
+    found = lambda text: [(kind, text[a:b]) for a, b, kind in pii.find_spans(text, field)[1]]
+    assert found("call (017) 555-7713 or ask room 4") == [("phone", "(017) 555-7713")]
+    for harmless in ("card 4000 1234 5678 9011", "order 4000123456789011", "on 2024-01-05 12", "we sold 1 234 567 890 parts", "in 1999 and 2004"):
+        assert found(harmless) == [], harmless
+
+
 def test_near_duplicates(spark):
     base = [_words(i, 200) for i in range(12)]
     edited = [" ".join(w if j != 100 + i else "changed" for j, w in enumerate(t.split())) for i, t in enumerate(base)]
