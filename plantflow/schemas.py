@@ -108,6 +108,16 @@ LANDED_RECORDS = T.StructType(
     ]
 )
 
+# Typed records with the first column that failed, NULL if none did.
+CONFORMED_RECORDS = T.StructType(
+    PRODUCTION_LIST.fields
+    + [
+        T.StructField("message_key", T.StringType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("bad_column", T.StringType()),
+    ]
+)
+
 # Output of the consumer: decoded fields plus the message position.
 DECODED_COLUMNS = (
     ["message_key"]

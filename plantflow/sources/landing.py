@@ -228,6 +228,15 @@ def load_to_raw(
     return store.read_batch("production_list", batch_id, schemas.PRODUCTION_LIST)
 
 
+def load_rejects(store: Warehouse) -> DataFrame:
+    """Records that loading rejected, each once, with the column that failed.
+
+    A load that stopped before its commit may have stored its rejects already;
+    they count only with the load that completed.
+    """
+    return store.read_settled("load_rejects", "production_list", schemas.CONFORMED_RECORDS)
+
+
 def latest_ingest_date(landed: DataFrame):
     """The most recent landing date (a one-value aggregate)."""
     return landed.agg(F.max("ingest_date")).first()[0]

@@ -12,7 +12,6 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantflow import schemas
 from plantflow.functions.parsing import comma_number_text, date_any_order, failed, whole_number_text
@@ -26,14 +25,7 @@ SPELLINGS = landing.PARSERS | {
 }
 REPAIRED, QUARANTINE = "repaired_records", "quarantined_records"
 _FACTS = "production_list"
-_OUTCOME = T.StructType(
-    [
-        *schemas.PRODUCTION_LIST.fields,
-        T.StructField("message_key", T.StringType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("bad_column", T.StringType()),
-    ]
-)
+_OUTCOME = schemas.CONFORMED_RECORDS
 
 
 def rejected_records(landed: DataFrame) -> DataFrame:
@@ -49,9 +41,7 @@ def rejected_records(landed: DataFrame) -> DataFrame:
 
 def settled(store: Warehouse, name: str) -> DataFrame:
     """Rows of ``REPAIRED`` or ``QUARANTINE`` whose batch has also reached the raw facts."""
-    committed = set(store.batches(_FACTS))
-    done = [b for b in store.batches(name) if b in committed]
-    return store.read_batches(name, done, _OUTCOME) if done else store.spark.createDataFrame([], _OUTCOME)
+    return store.read_settled(name, _FACTS, _OUTCOME)
 
 
 def repair_rejected(store: Warehouse, landed: DataFrame) -> DataFrame:

@@ -207,6 +207,16 @@ class Warehouse:
         """The rows of several committed batches."""
         return self.spark.read.schema(schema).parquet(*(f"{self.path(name)}/{BATCH_COLUMN}={b}" for b in batch_ids))
 
+    def read_settled(self, name: str, target: str, schema: T.StructType) -> DataFrame:
+        """Rows of the batches of ``name`` that table ``target`` has committed too.
+
+        For tables written beside ``target``: batches of runs that stopped
+        before their commit to it are left out, as they are done again.
+        """
+        committed = set(self.batches(target))
+        done = [b for b in self.batches(name) if b in committed]
+        return self.read_batches(name, done, schema) if done else self.spark.createDataFrame([], schema)
+
     def partition_values(self, name: str, column: str) -> list[str]:
         """Values of a folder-partition column present in table ``name``."""
         if not self.exists(name):

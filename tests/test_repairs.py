@@ -3,6 +3,7 @@
 from datetime import date
 
 from plantflow import schemas
+from plantflow.sources import landing
 from plantflow.sources.repairs import QUARANTINE, repair_rejected, rejected_records, settled
 from plantflow.sources.warehouse import Warehouse
 
@@ -76,3 +77,15 @@ def test_a_stop_before_the_commit_is_made_good(spark, tmp_path, monkeypatch):
     more = [*ROWS, ("new", "02/02/2025", None, None, "k2", 5, "f")]
     assert repair_rejected(store, _landed(spark, more)).count() == 9
     assert store.read("production_list").count() == 5 and settled(store, QUARANTINE).count() == 4
+
+
+def test_rejects_of_a_stopped_load_count_once(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    landed = _landed(spark, ROWS)
+    rejects = landing.conform_records(landed).where("bad_column is not null")
+    store.append_batch("load_rejects", rejects, "stopped-before-its-commit")
+    assert landing.load_rejects(store).count() == 0
+    landing.load_to_raw(store, landed, date(2025, 3, 1))
+    assert sorted(r.production_id for r in landing.load_rejects(store).collect()) == [
+        "both marks", "comma", "half", "no such day", "slashes", "three digits",
+    ]
