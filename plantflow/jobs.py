@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from plantflow import schemas
 from plantflow.operators import checks
-from plantflow.plans import availability, cleaning, marts, quality, reports, risk, tracing, workers
+from plantflow.plans import availability, cleaning, marts, quality, reports, risk, tracing, upkeep, workers
 from plantflow.plans.refresh import REPORT_TABLE as REFRESH_REPORT
 from plantflow.plans.refresh import refresh_tables as refresh_all
 from plantflow.session import new_run_dir
-from plantflow.sources import landing, messages, repairs, seeds
+from plantflow.sources import fields, landing, messages, repairs, seeds
 from plantflow.sources.tables import read_table
 from plantflow.sources.warehouse import Warehouse
 from plantflow.streaming import ingest, monitors, stops, topic
@@ -234,6 +234,17 @@ def machine_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return availability.machine_availability(read_table(spark, source_dir, "machine_status_log"), statuses)
 
 
+def maintenance_due(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running time of each machine since its last maintenance, and whether the next is due."""
+    machines = cleaning.clean_machines(read_table(spark, source_dir, "machine_list"))
+    return upkeep.maintenance_due(read_table(spark, source_dir, "machine_status_log"), machines)
+
+
+def message_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field that producers send, with its types and when they were seen."""
+    return fields.message_fields(read_table(spark, source_dir, "raw_messages"))
+
+
 def trace_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What became of every message of the topic."""
     return tracing.trace_messages(read_table(spark, source_dir, "raw_messages"))

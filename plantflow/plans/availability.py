@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 _DAY = 86_400_000_000  # microseconds
 
 
+def reports_by_day(log: DataFrame) -> tuple[DataFrame, int]:
+    """One report per machine and time with its UTC day, and the time of the latest report of all.
+
+    Times are microseconds and days are counted from 1970. Reports without a
+    machine or time are left out; of those at the same time the largest status
+    counts.
+    """
+    at = log.where("machine_id is not null and reported_at is not null").select("machine_id", "status_id", F.unix_micros("reported_at").alias("at"))
+    end = at.agg(F.max("at")).first()[0] or 0
+    reports = at.groupBy("machine_id", "at").agg(F.max("status_id").alias("status_id"))
+    return reports.withColumn("day", F.expr(f"(at - pmod(at, {_DAY})) div {_DAY}")), end
+
+
 def machine_availability(log: DataFrame, statuses: DataFrame) -> DataFrame:
     """Minutes and share of the day per machine, UTC date and status.
 
@@ -17,11 +30,7 @@ def machine_availability(log: DataFrame, statuses: DataFrame) -> DataFrame:
     only the days of a machine among themselves, so that no task has to sort
     all reports of a busy machine.
     """
-    log = log.where("machine_id is not null and reported_at is not null")
-    at = log.select("machine_id", "status_id", F.unix_micros("reported_at").alias("at"))
-    end = at.agg(F.max("at")).first()[0] or 0
-    reports = at.groupBy("machine_id", "at").agg(F.max("status_id").alias("status_id"))
-    reports = reports.withColumn("day", F.expr(f"(at - pmod(at, {_DAY})) div {_DAY}"))
+    reports, end = reports_by_day(log)
     until = F.lead("at").over(Window.partitionBy("machine_id", "day").orderBy("at"))
     ordered = reports.withColumn("until", until)
     within = ordered.where("until is not null").select("machine_id", "day", "status_id", (F.col("until") - F.col("at")).alias("time"))

@@ -60,9 +60,10 @@ def _closed(text: Column) -> Column:
     return ~text.rlike(r'\][ \t\n\r]*,[ \t\n\r]*"') | F.coalesce(inside[_END] == 1, F.lit(False))
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per message: position, key text, unquoted key, key date, parsed body and reason.
 
+    Message columns named in ``keep`` are carried along.
     ``reason`` is NULL for a message that can be landed and for a NULL value.
     ``body`` is set only for a valid array of objects. The body is parsed in
     a projection of its own and every later step refers to that one result,
@@ -85,6 +86,7 @@ def classify(messages: DataFrame) -> DataFrame:
             T.StructType().add("body", T.ArrayType(schemas.WIRE_BODY_TEXT)).add(_END, T.IntegerType()),
             _STRICT_JSON,
         ).alias("_whole"),
+        *keep,
     )
     parsed = parsed.withColumn("_parsed", F.when((F.col(f"_whole.{_END}") == 1) & (F.size("_whole.body") == 1), F.col("_whole.body")[0]))
     text = F.col("_value_text")
@@ -107,6 +109,7 @@ def classify(messages: DataFrame) -> DataFrame:
         key_date(F.col("message_key")).alias("ingest_date"),
         F.when(is_array, F.col("_parsed")).alias("body"),
         "_value_text",
+        *keep,
     )
     whole = F.try_parse_json(_followed(F.col("_value_text")))
     single = (F.try_variant_get(whole, f"$.{_END}", "int") == 1) & F.try_variant_get(whole, "$.body[1]", "variant").isNull()
