@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,16 @@ from plantflow.llm.flat import NOT_SPACE, flatten, groups, ragged, slice_ids, te
 
 MAGIC = b"IDS1"
 BLOCK = 4096
-FILE_IDS = 4_000_000  # a longer document has a file of its own
+FILE_IDS = 2_000_000  # a longer document has a file of its own
 NULL_KEY = -(2**63)
 _AT_ONCE = 1 << 20  # ids packed together
 _GROUP = 32  # ids that fill whole words whatever their width
 _PLAIN = np.zeros(256, bool)  # ASCII letters and digits
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
-_KNOWN = 300_000  # parts kept with their ids, which takes some 60 MB
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_LEARNED = 10_000  # parts encoded at once, as the library takes some 100 bytes a token besides its id
+_KNOWN = 200_000  # parts kept with their ids, which takes some 40 MB
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -110,13 +115,15 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words with marks, each different part once.
 
-    Parts stay known for later texts, also of other tasks in the same process.
+    Parts stay known for later texts, also of other tasks in the same process;
+    when there are too many, the quarter used most is kept.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.plain = Tokenizer(self.tokenizer.model)  # enough for words of ASCII letters
-        self._forget()
+        self.known: dict[bytes, int] = {}  # in the order of their numbers
+        self.ids, self.starts, self.used = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
         probe = 'He said: "no, (never) 10.5!"'
         parts = re.findall(r"\w+|[^\w\s]+", probe)
         encode = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
@@ -124,22 +131,29 @@ class WordEncoder:
             raise ValueError("the tokenizer keeps white space or capitals, or joins words with marks")
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.marks = np.zeros(256, bool)
-        self.marks[[ord(c) for c in ",.;:!?()\"" if c not in special]] = True
+        self.marks[[ord(c) for c in string.punctuation if c != "'" and c not in special]] = True
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, parts: list[bytes]) -> None:
-        letters = [p for p in parts if p.isalpha()]
-        others = [p for p in parts if not p.isalpha()]
-        for tokenizer, new in ((self.plain, [p.lower().decode() for p in letters]), (self.tokenizer, [p.decode() for p in others])):
-            if new:
-                made = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-                sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(new))
+        kept = np.sort(np.argsort(-self.used, kind="stable")[: _KNOWN // 4])
+        parts, sizes = list(self.known), np.diff(self.starts)[kept]
+        self.known = {parts[i]: n for n, i in enumerate(kept.tolist())}
+        self.ids, self.starts, self.used = self.ids[ragged(self.starts[kept], sizes)], np.r_[0, np.cumsum(sizes)], self.used[kept] // 2
+
+    def _learn(self, parts: list[bytes]) -> np.ndarray:
+        """Encode new parts and return their numbers."""
+        alpha = np.fromiter(map(bytes.isalpha, parts), bool, len(parts))
+        letters, others = list(compress(parts, alpha)), list(compress(parts, ~alpha))
+        for tokenizer, new in ((self.plain, [p.decode() for p in letters]), (self.tokenizer, [p.decode() for p in others])):
+            for some in (new[at : at + _LEARNED] for at in range(0, len(new), _LEARNED)):
+                made = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(some))
                 self.ids = np.concatenate([self.ids, np.array(made.ids, np.uint32)])
                 self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.used = np.concatenate([self.used, np.zeros(len(parts), np.int64)])
+        numbers = np.empty(len(parts), np.int64)
+        numbers[np.r_[np.flatnonzero(alpha), np.flatnonzero(~alpha)]] = np.arange(len(self.known), len(self.known) + len(parts))
         self.known.update(zip(letters + others, range(len(self.known), len(self.known) + len(parts))))
+        return numbers
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each has."""
@@ -151,13 +165,19 @@ class WordEncoder:
         cut[begins] = True
         parts = np.flatnonzero(cut)
         stops = np.minimum(np.r_[parts[1:], len(data)][: len(parts)], ends[np.searchsorted(begins, parts, "right") - 1])
-        which, different = slice_ids(data, parts, stops)
+        letter = np.r_[0, np.cumsum(_LETTER[data])]
+        word = letter[stops] - letter[parts] == stops - parts
+        folded = data.copy()
+        folded[ragged(parts[word], (stops - parts)[word])] |= 32  # small letters, in parts of ASCII letters only
+        which, different = slice_ids(folded, parts, stops)
         different = different.to_pylist()
         if len(self.known) > _KNOWN:
             self._forget()
-        if new := [p for p in different if p not in self.known]:
-            self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[which]
+        place = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
+        if len(new := np.flatnonzero(place < 0)):
+            place[new] = self._learn([different[i] for i in new.tolist()])
+        self.used[place] += 1
+        place = place[which]
         own, size = self.starts[place], self.starts[place + 1] - self.starts[place]
         before = np.r_[0, np.cumsum(size)][np.searchsorted(parts, starts)]
         return np.insert(self.ids[ragged(own, size)], before[1:], end_id), np.diff(before) + 1
@@ -198,10 +218,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     keys, sizes, ids, total = [], [], [], 0
                 keys.append(own[a:b])
                 sizes.append(size)
-                ids.append(new)
+                ids.append(new.astype(np.uint16 if bits <= 16 else np.uint32))
                 total += len(new)
         if total:
             yield finished()
+        pa.default_memory_pool().release_unused()  # the process lives on for other tasks
 
     rows = docs.select(F.col(key).cast("bigint").alias("k"), F.col(text).alias("t")).repartitionByRange("k").sortWithinPartitions("k")
     # Spark's text files hold any bytes, so files appear whole, also when a task is repeated.
