@@ -45,7 +45,7 @@ _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _LEARNED = 10_000  # parts encoded at once, as the library takes some 100 bytes a token besides its id
-_KNOWN = 200_000  # parts kept with their ids, which takes some 40 MB
+_KNOWN = 300_000  # parts kept with their ids, which takes some 60 MB
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -258,7 +258,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint")
     number = F.regexp_extract("file", r"-c(\d+)", 1).cast("bigint")
     totals = files.mapInArrow(count, "file string, n bigint").select("file", "n", F.shiftleft(task, 24).bitwiseOR(number).alias("place"))
-    # One small row per file, stored so that Spark knows its size when it plans the join.
-    before = cut_lineage(running_total(totals, [], "place", "n", 1 << 32).select("file", "before"))
+    # One small row per file, stored so that files are counted once and Spark knows the size when it plans the join.
+    before = cut_lineage(running_total(cut_lineage(totals), [], "place", "n", 1 << 32).select("file", "before"))
     documents = files.mapInArrow(run, "file string, k bigint, within bigint, ids array<int>")
     return documents.join(before, "file").select(F.col("k").alias(key), (F.col("before") + F.col("within")).alias("start"), "ids")
