@@ -1,19 +1,15 @@
 """Stops of machines, followed live from their status reports.
 
 Reports may arrive in any order and however late. The stream keeps every
-report as state, one group per machine and UTC day, so that even a machine
+different report as state, one group per machine and week, so that even a machine
 that sends a large share of all reports is spread over many groups. Each
-micro-batch stores, for the days it touched, the times at which the machine
+micro-batch stores, for the weeks it touched, the times at which the machine
 stopped or went on. Stops are then put together from these few times, and
 those that the micro-batch opened, changed or withdrew are listed for alerts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,52 +19,54 @@ from plantflow.sources.warehouse import Warehouse
 from plantflow.streaming.monitors import SNAPSHOTS, all_updates, latest_updates
 
 STOPPED = 2
-SNAPSHOT_EVERY = 50  # micro-batches between merges of the stored days
-_DAY = 86_400_000_000  # microseconds
-_NO_STATUS = np.iinfo(np.int64).min
-_DAYS = "machine_id string, day bigint, starts_stopped boolean, changes array<bigint>"
-_KEYS = ["machine_id", "day"]
+SNAPSHOT_EVERY = 50  # micro-batches between merges of the stored weeks
+BATCH_BYTES = 32 << 20  # some millions of reports
+_WEEK = 7 * 86_400_000_000  # microseconds
+_NO_STATUS = -(2**63)  # smaller than any status
+_WEEKS = "machine_id string, week bigint, starts_stopped boolean, changes array<bigint>"
+_KEYS = ["machine_id", "week"]
 
 
-def read_status_log(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Status reports as a stream of the files that appear at ``path``."""
-    source = spark.readStream.schema(schemas.MACHINE_STATUS_LOG).option("maxFilesPerTrigger", files_per_batch)
+def read_status_log(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Status reports as a stream of the files that appear at ``path``, up to ``batch_bytes`` of them (one at least) at a time."""
+    source = spark.readStream.schema(schemas.MACHINE_STATUS_LOG).option("maxBytesPerTrigger", batch_bytes)
     return source.option("maxFileAge", "36500d").parquet(path)
 
 
-def _add_reports(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge new reports into a day's state; return when the machine stopped or went on that day."""
-    at, status = ([np.frombuffer(b, np.int64)] for b in state.get) if state.exists else ([], [])
-    for frame in frames:
-        at.append(frame["at"].to_numpy(np.int64))
-        status.append(frame["status"].to_numpy(np.int64))
-    at, status = np.concatenate(at), np.concatenate(status)
-    order = np.lexsort((status, at))
-    at, status = at[order], status[order]
-    largest = np.append(at[1:] != at[:-1], True)
-    at, status = at[largest], status[largest]
-    state.update((at.tobytes(), status.tobytes()))
-    stopped = status == STOPPED
-    changed = np.append(True, stopped[1:] != stopped[:-1])
-    yield pd.DataFrame({"machine_id": [key[0]], "day": [key[1]], "starts_stopped": [bool(stopped[0])], "changes": [at[changed].tolist()]})
-
-
-def stops_of_days(days: DataFrame) -> DataFrame:
+def changes_by_week(reports: DataFrame) -> DataFrame:
+    """Per machine and week: whether it starts with a stop, and the times of its first report and of each change.
+
+    Over a stream, the weeks that a micro-batch touched, with all their reports so far.
+    """
+    at = F.unix_micros("reported_at")
+    known = reports.where("machine_id is not null and reported_at is not null").select(
+        "machine_id", F.expr(f"(unix_micros(reported_at) - pmod(unix_micros(reported_at), {_WEEK})) div {_WEEK}").alias("week"),
+        F.struct(at.alias("at"), F.coalesce(F.col("status_id").cast("bigint"), F.lit(_NO_STATUS)).alias("status")).alias("report"),
+    )
+    weeks = known.groupBy(*_KEYS).agg(F.collect_set("report").alias("reports"))
+    weeks = weeks.withColumn("reports", F.array_sort("reports"))
+    # Of the reports at one time the last has the largest status.
+    weeks = weeks.withColumn("reports", F.expr("filter(reports, (r, i) -> ifnull(get(reports, i + 1).at != r.at, true))"))
+    changed = f"filter(reports, (r, i) -> i = 0 or (r.status = {STOPPED}) != (get(reports, i - 1).status = {STOPPED}))"
+    return weeks.select(*_KEYS, (F.col("reports")[0]["status"] == STOPPED).alias("starts_stopped"), F.expr(f"{changed}.at").alias("changes"))
+
+
+def stops_of_weeks(weeks: DataFrame) -> DataFrame:
     """Every stop: machine_id, stopped_at, ended_at and minutes (both NULL while it lasts).
 
-    ``days`` has one row per machine and day with reports. ``changes`` are the
+    ``weeks`` has one row per machine and week with reports. ``changes`` are the
     times of its first report and of each change between stopped and not.
     """
     even = F.size("changes") % 2 == 0
     goes_on = F.get("changes", F.when(F.col("starts_stopped"), 1).otherwise(0))  # first report that is not a stop
-    back = Window.partitionBy("machine_id").orderBy(F.desc("day"))
-    days = days.withColumns({"ends_stopped": F.col("starts_stopped") != even, "goes_on": goes_on}).withColumns(
+    back = Window.partitionBy("machine_id").orderBy(F.desc("week"))
+    weeks = weeks.withColumns({"ends_stopped": F.col("starts_stopped") != even, "goes_on": goes_on}).withColumns(
         {
             "stopped_before": F.coalesce(F.lead("ends_stopped").over(back), F.lit(False)),
             "goes_on_later": F.min("goes_on").over(back.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
-    times = days.select("*", F.posexplode("changes").alias("i", "start"))
+    times = weeks.select("*", F.posexplode("changes").alias("i", "start"))
     begins = (F.col("starts_stopped") == (F.col("i") % 2 == 0)) & ~((F.col("i") == 0) & F.col("stopped_before"))
     end = F.coalesce(F.get("changes", F.col("i") + 1), "goes_on_later")
     return times.where(begins).select(
@@ -89,11 +87,7 @@ def follow_stops(
     """
     spark = reports.sparkSession
     store = Warehouse(spark, path)
-    at = F.unix_micros("reported_at")
-    known = reports.where("machine_id is not null and reported_at is not null").select(
-        "machine_id", F.expr(f"(unix_micros(reported_at) - pmod(unix_micros(reported_at), {_DAY})) div {_DAY}").alias("day"), at.alias("at"), F.coalesce(F.col("status_id").cast("bigint"), F.lit(int(_NO_STATUS))).alias("status"),
-    )
-    days = known.groupBy(*_KEYS).applyInPandasWithState(_add_reports, _DAYS, "at binary, status binary", "update", "NoTimeout")
+    weeks = changes_by_week(reports)
 
     def write_update(batch: DataFrame, batch_id: int) -> None:
         def stored(upto: int) -> DataFrame:
@@ -103,9 +97,9 @@ def follow_stops(
             store.append_batch(SNAPSHOTS, stored(batch_id - 1).withColumn("batch_id", F.lit(batch_id - 1)), str(batch_id - 1))
         update = f"{path}/updates/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(update)
-        touched = spark.read.schema(_DAYS).parquet(update).select("machine_id").distinct()
+        touched = spark.read.schema(_WEEKS).parquet(update).select("machine_id").distinct()
         old, new = (
-            stops_of_days(stored(n).join(touched, "machine_id", "left_semi")).withColumn("known", F.lit(True)).alias(name)
+            stops_of_weeks(stored(n).join(touched, "machine_id", "left_semi")).withColumn("known", F.lit(True)).alias(name)
             for n, name in ((batch_id - 1, "old"), (batch_id, "new"))
         )
         both = old.join(new, ["machine_id", "stopped_at"], "full")
@@ -114,7 +108,7 @@ def follow_stops(
         alerts = both.where(changed).select("machine_id", "stopped_at", "new.ended_at", "new.minutes", withdrawn.alias("withdrawn"))
         alerts.write.mode("overwrite").parquet(f"{path}/changed/batch_id={batch_id}")
 
-    writer = days.writeStream.outputMode("update").foreachBatch(write_update).option("checkpointLocation", checkpoint)
+    writer = weeks.writeStream.outputMode("update").foreachBatch(write_update).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
@@ -126,5 +120,5 @@ def changed_stops(spark: SparkSession, path: str) -> DataFrame:
 def current_stops(spark: SparkSession, path: str) -> DataFrame:
     """Every stop as it stands after the latest micro-batch; none before the first."""
     if not Warehouse(spark, path).exists("updates"):
-        return stops_of_days(spark.createDataFrame([], _DAYS))
-    return stops_of_days(latest_updates(all_updates(spark, path), _KEYS))
+        return stops_of_weeks(spark.createDataFrame([], _WEEKS))
+    return stops_of_weeks(latest_updates(all_updates(spark, path), _KEYS))

@@ -71,3 +71,11 @@ def test_any_order_gives_the_same_stops(spark, tmp_path, monkeypatch, seed):
     reports += reports[:20]
     rng.shuffle(reports)
     assert _follow(spark, tmp_path, [reports[i::4] for i in range(4)]) == _expected(reports)
+
+
+def test_a_backlog_of_many_files_is_followed_in_few_batches(spark, tmp_path):
+    reports = [("m", 2 if i % 3 else 1, _at(i * 500)) for i in range(24)]
+    log = spark.createDataFrame(reports, schemas.MACHINE_STATUS_LOG).repartition(12)
+    log.write.parquet(f"{tmp_path}/log")
+    assert _follow(spark, tmp_path, [[("m", None, _at(12_000))]]) == _expected([*reports, ("m", None, _at(12_000))])
+    assert spark.read.parquet(f"{tmp_path}/stops/updates").select("batch_id").distinct().count() == 1
