@@ -171,9 +171,15 @@ def landable_records(messages: DataFrame) -> DataFrame:
     return _explode(classify(messages), F.col("reason").isNull())
 
 
-def message_rejects(messages: DataFrame) -> DataFrame:
-    """One row per message that cannot be landed: position, raw key and reason."""
-    return classify(messages).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+def message_rejects(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message that cannot be landed: position, raw key and reason.
+
+    Columns of ``classify`` named in ``keep`` are carried along. As in
+    ``_explode``, rows are selected without a filter: moved below the parse, a
+    filter on the reason would parse each body many times.
+    """
+    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
+    return classify(messages).select(*REJECT_COLUMNS[:-1], *keep, reason.alias("reason"))
 
 
 # -- publishing ------------------------------------------------------------------------

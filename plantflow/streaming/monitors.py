@@ -62,8 +62,7 @@ def machine_activity(stream: DataFrame) -> DataFrame:
 
 def reject_counts(stream: DataFrame) -> DataFrame:
     """Per reject reason: messages rejected and the latest broker time among them."""
-    c = messages.classify(stream).where(F.col("reason").isNotNull())
-    return c.groupBy("reason").agg(
+    return messages.message_rejects(stream, keep=("timestamp",)).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rejects"),
         F.max("timestamp").alias("last_offset_time"),
     )

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from plantflow import schemas
 from plantflow.plans import cleaning, marts
 from plantflow.sources import landing, messages
 from plantflow.sources.tables import read_raw_tables, read_table
@@ -63,3 +64,13 @@ def test_lookback_prunes_landing_partitions(spark):
     scanned = landing.scan_lookback(landing.read_landing(spark, folder), date(2025, 12, 31))
     plan = _plan(scanned)
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
+
+
+def test_rejects_parse_each_message_as_often_as_landing_does(spark):
+    from plantflow.streaming import monitors
+
+    sent = spark.createDataFrame([], schemas.RAW_MESSAGES).repartition(2)  # keeps the plan from folding away
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+    once = parses(messages.landable_records(sent))
+    assert once and parses(messages.message_rejects(sent)) <= once
+    assert parses(monitors.reject_counts(sent)) <= once
