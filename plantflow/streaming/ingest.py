@@ -19,7 +19,7 @@ from plantflow import schemas
 from plantflow.plans.refresh import refresh_tables
 from plantflow.sources import landing, messages
 from plantflow.sources.warehouse import Warehouse
-from plantflow.streaming.topic import TopicSource, read_topic
+from plantflow.streaming.topic import MAX_MESSAGES_PER_BATCH, TopicSource, read_topic
 
 RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -36,8 +36,8 @@ def read_messages(
     available_now: bool = True,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """Copy every message, undecoded, to Parquet at ``out_path``, exactly once."""
-    stream = read_topic(spark, source).select(*RAW_COLUMNS)
+    """Copy every message, undecoded, to Parquet at ``out_path``, exactly once, at most 400 in a batch."""
+    stream = read_topic(spark, source, MAX_MESSAGES_PER_BATCH).select(*RAW_COLUMNS)
     writer = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 

@@ -1,11 +1,12 @@
 """The production topic as a streaming source.
 
-Live, the topic is read from Kafka with at most ``max_per_batch`` offsets per
-micro-batch. For backfills and replays the same messages can be kept as a
-*topic archive*: Parquet segment files of at most ``max_per_batch`` messages,
-with the Kafka source's columns, read one segment per micro-batch. Either way
-a batch holds at most ``max_per_batch`` messages and progress is committed in
-the query's checkpoint only after the batch is written.
+Live, the topic is read from Kafka. For backfills and replays the same messages
+can be kept as a *topic archive*: Parquet segment files with the Kafka source's
+columns. Where a cap on the messages of a micro-batch is set, Kafka gives at
+most that many offsets and an archive one segment. Without a cap a micro-batch
+takes up to ``BACKLOG_MESSAGES`` offsets or ``BACKLOG_BYTES`` of segments: every
+micro-batch has a fixed cost, so a long backlog is worked off in few large ones.
+Progress is committed in the query's checkpoint only after a batch is written.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from plantflow import schemas
 
 MAX_MESSAGES_PER_BATCH = 400
+BACKLOG_MESSAGES, BACKLOG_BYTES = 10_000, 128 << 20
 TOPIC = "factory_production"
 
 
 @dataclass(frozen=True)
 class TopicSource:
-    """Where messages come from: Kafka options, or a topic archive path."""
+    """Where messages come from: Kafka options, or a topic archive path.
+
+    ``max_per_batch`` caps the micro-batches of every query that reads the source.
+    """
 
     kafka_options: dict[str, str] = field(default_factory=dict)
     archive_path: str | None = None
-    max_per_batch: int = MAX_MESSAGES_PER_BATCH
+    max_per_batch: int | None = None
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str = TOPIC, **options: str) -> "TopicSource":
@@ -35,7 +40,7 @@ class TopicSource:
         return TopicSource(kafka_options={**opts, **options})
 
     @staticmethod
-    def archive(path: str, max_per_batch: int = MAX_MESSAGES_PER_BATCH) -> "TopicSource":
+    def archive(path: str, max_per_batch: int | None = None) -> "TopicSource":
         """A topic archive written by ``archive_topic``."""
         return TopicSource(archive_path=path, max_per_batch=max_per_batch)
 
@@ -46,18 +51,19 @@ def archive_topic(messages: DataFrame, path: str, max_per_file: int = MAX_MESSAG
     messages.select(*cols).write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(path)
 
 
-def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """A streaming DataFrame with the Kafka source's columns."""
+def read_topic(spark: SparkSession, source: TopicSource, max_per_batch: int | None = None) -> DataFrame:
+    """A streaming DataFrame with the Kafka source's columns.
+
+    ``max_per_batch`` is this query's own cap, used if the source sets none.
+    """
+    cap = source.max_per_batch or max_per_batch
     if source.archive_path is not None:
-        return (
-            spark.readStream.schema(schemas.RAW_MESSAGES)
-            .option("maxFilesPerTrigger", 1)
-            .parquet(source.archive_path)
-        )
+        limit = ("maxFilesPerTrigger", 1) if cap else ("maxBytesPerTrigger", BACKLOG_BYTES)
+        return spark.readStream.schema(schemas.RAW_MESSAGES).option(*limit).parquet(source.archive_path)
     return (
         spark.readStream.format("kafka")
         .options(**source.kafka_options)
-        .option("maxOffsetsPerTrigger", source.max_per_batch)
+        .option("maxOffsetsPerTrigger", cap or BACKLOG_MESSAGES)
         .load()
     )
 

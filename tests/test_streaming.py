@@ -7,6 +7,7 @@ import json
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantflow import schemas
@@ -211,3 +212,14 @@ def test_refresh_after_restart_equals_uninterrupted_run(spark):
         b = sorted(map(tuple, twice.read(table).collect()), key=str)
         assert a == b, table
     assert once.read("production_list").count() == 30
+
+
+@pytest.mark.parametrize("name", ["stream_machine_activity"])
+def test_monitor_works_off_a_long_backlog_in_few_batches(spark, tmp_path, name):
+    msgs = _messages(spark, 24)
+    topic.archive_topic(msgs.repartition(12), f"{tmp_path}/archive")
+    q = _run(monitors.run_monitor(spark, name, topic.TopicSource.archive(f"{tmp_path}/archive"), f"{tmp_path}/m", f"{tmp_path}/cp"))
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [24]
+    build, keys = monitors.MONITORS[name]
+    live, batch = monitors.current_totals(spark, name, f"{tmp_path}/m"), monitors._present(build(msgs), keys)
+    assert sorted(live.collect(), key=str) == sorted(batch.collect(), key=str)
