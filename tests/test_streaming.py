@@ -214,7 +214,7 @@ def test_refresh_after_restart_equals_uninterrupted_run(spark):
     assert once.read("production_list").count() == 30
 
 
-@pytest.mark.parametrize("name", ["stream_machine_activity"])
+@pytest.mark.parametrize("name", ["stream_machine_activity", "stream_arrivals_by_day"])
 def test_monitor_works_off_a_long_backlog_in_few_batches(spark, tmp_path, name):
     msgs = _messages(spark, 24)
     topic.archive_topic(msgs.repartition(12), f"{tmp_path}/archive")
