@@ -223,3 +223,12 @@ def test_monitor_works_off_a_long_backlog_in_few_batches(spark, tmp_path, name):
     build, keys = monitors.MONITORS[name]
     live, batch = monitors.current_totals(spark, name, f"{tmp_path}/m"), monitors._present(build(msgs), keys)
     assert sorted(live.collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_ingest_lands_a_long_backlog_in_few_batches(spark, tmp_path):
+    msgs = _messages(spark, 24)
+    topic.archive_topic(msgs.repartition(12), f"{tmp_path}/archive")
+    source = topic.TopicSource.archive(f"{tmp_path}/archive")
+    for q in ingest.stream_ingest(spark, source, f"{tmp_path}/landing", f"{tmp_path}/rejects", f"{tmp_path}/cp"):
+        assert [p["numInputRows"] for p in _run(q).recentProgress if p["numInputRows"]] == [24]
+    assert spark.read.parquet(f"{tmp_path}/landing").count() == messages.landable_records(msgs).count()
