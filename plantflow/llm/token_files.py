@@ -27,9 +27,10 @@ from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from plantflow.llm.common import cut_lineage, running_total
 from plantflow.llm.flat import NOT_SPACE, flatten, groups, ragged, slice_ids, texts_of, words
@@ -44,6 +45,10 @@ _PLAIN = np.zeros(256, bool)  # ASCII letters and digits
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_ASCII = re.compile(rb"[A-Za-z]++")
+_LATIN = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")  # also the letters from U+00C0 to U+00FF
+_SECOND = np.zeros(256, bool)  # second bytes of those
+_SECOND[[*range(0x80, 0x97), *range(0x98, 0xB7), *range(0xB8, 0xC0)]] = True
 _LEARNED = 10_000  # parts encoded at once, as the library takes some 100 bytes a token besides its id
 _KNOWN = 300_000  # parts kept with their ids, which takes some 60 MB
 
@@ -121,14 +126,21 @@ class WordEncoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.plain = Tokenizer(self.tokenizer.model)  # enough for words of ASCII letters
+        self.plain = Tokenizer(self.tokenizer.model)  # enough for words of letters, once spelt as the model has them
+        self.spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, int] = {}  # in the order of their numbers
         self.ids, self.starts, self.used = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
-        probe = 'He said: "no, (never) 10.5!"'
+        probe = 'He said: "no, (never) 10.5!" (été).'
         parts = re.findall(r"\w+|[^\w\s]+", probe)
         encode = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
         if encode(probe) != [i for p in parts for i in encode(p)] or encode("Never") != self.plain.encode("never").ids:
             raise ValueError("the tokenizer keeps white space or capitals, or joins words with marks")
+        accented = [bytes([0xC3, b]).decode() for b in np.flatnonzero(_SECOND)]
+        same = all(encode(c) == self.plain.encode(self._spelt([c.encode()])[0]).ids for c in accented)
+        self.letters = _LATIN if same else _ASCII
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.marks = np.zeros(256, bool)
         self.marks[[ord(c) for c in string.punctuation if c != "'" and c not in special]] = True
@@ -139,15 +151,27 @@ class WordEncoder:
         self.known = {parts[i]: n for n, i in enumerate(kept.tolist())}
         self.ids, self.starts, self.used = self.ids[ragged(self.starts[kept], sizes)], np.r_[0, np.cumsum(sizes)], self.used[kept] // 2
 
+    def _spelt(self, words: list[bytes]) -> list[str]:
+        return self.spelling.pre_tokenize_str(b" ".join(words).decode().lower())[0][0].split("Ġ") if words else []
+
+    def _encoded(self, tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts and how many each has."""
+        if tokenizer is self.plain:  # each part is one word, so its last id tells where it ends
+            ids = np.array(tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids])
+            if len(ends) == len(parts):
+                return ids, np.diff(ends, prepend=-1)
+        made = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(made.ids, np.uint32), np.bincount(np.array(made.word_ids, np.int64), minlength=len(parts))
+
     def _learn(self, parts: list[bytes]) -> np.ndarray:
         """Encode new parts and return their numbers."""
-        alpha = np.fromiter(map(bytes.isalpha, parts), bool, len(parts))
+        alpha = np.fromiter((m is not None for m in map(self.letters.fullmatch, parts)), bool, len(parts))
         letters, others = list(compress(parts, alpha)), list(compress(parts, ~alpha))
-        for tokenizer, new in ((self.plain, [p.decode() for p in letters]), (self.tokenizer, [p.decode() for p in others])):
+        for tokenizer, new in ((self.plain, self._spelt(letters)), (self.tokenizer, [p.decode() for p in others])):
             for some in (new[at : at + _LEARNED] for at in range(0, len(new), _LEARNED)):
-                made = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(some))
-                self.ids = np.concatenate([self.ids, np.array(made.ids, np.uint32)])
+                ids, sizes = self._encoded(tokenizer, some)
+                self.ids = np.concatenate([self.ids, ids])
                 self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.used = np.concatenate([self.used, np.zeros(len(parts), np.int64)])
         numbers = np.empty(len(parts), np.int64)
@@ -160,17 +184,23 @@ class WordEncoder:
         data, starts = flatten(texts)
         begins, ends, _ = words(data, starts, NOT_SPACE)
         mark, plain = self.marks[data], _PLAIN[data]
+        if self.letters is _LATIN:
+            accented = np.flatnonzero(data[:-1] == 0xC3)
+            accented = accented[_SECOND[data[accented + 1]]]
+            plain[accented] = plain[accented + 1] = True
         cut = np.zeros(len(data), bool)
         cut[1:] = mark[1:] & plain[:-1] | plain[1:] & mark[:-1]
         cut[begins] = True
         parts = np.flatnonzero(cut)
         stops = np.minimum(np.r_[parts[1:], len(data)][: len(parts)], ends[np.searchsorted(begins, parts, "right") - 1])
         letter = np.r_[0, np.cumsum(_LETTER[data])]
-        word = letter[stops] - letter[parts] == stops - parts
-        folded = data.copy()
-        folded[ragged(parts[word], (stops - parts)[word])] |= 32  # small letters, in parts of ASCII letters only
+        other = letter[stops] - letter[parts] < stops - parts
+        folded = np.frombuffer(bytearray(data.tobytes().lower()), np.uint8)  # small letters, in parts of ASCII letters only
+        kept = ragged(parts[other], (stops - parts)[other])
+        folded[kept] = data[kept]
         which, different = slice_ids(folded, parts, stops)
-        different = different.to_pylist()
+        # Parts hold no white space, so one text split at spaces gives them faster than the array does one by one.
+        different = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(different)], pa.int32()), different), b" ")[0].as_py().split()
         if len(self.known) > _KNOWN:
             self._forget()
         place = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
@@ -234,31 +264,21 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for before, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = TokenFile(content.as_buffer())
                 for a in range(0, len(found.keys), 1000):
                     keys, firsts = found.keys[a : a + 1000], found.firsts[a : a + 1001]
                     ids = pa.array(found.ids(firsts[0], firsts[-1]).view(np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([name] * len(keys)), pa.array(keys, mask=keys == NULL_KEY), pa.array(firsts[:-1]),
-                            pa.ListArray.from_arrays(pa.array(firsts - firsts[0], pa.int32()), ids),
-                        ],
-                        names=["file", "k", "within", "ids"],
-                    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [TokenFile(c.as_buffer()).n_ids for c in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["file", "n"])
+                    lists = pa.ListArray.from_arrays(pa.array(firsts - firsts[0], pa.int32()), ids)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, mask=keys == NULL_KEY), pa.array(before + firsts[:-1]), lists], names=["k", "start", "ids"])
 
     name = F.element_at(F.split("path", "/"), -1)
     files = spark.read.format("binaryFile").load(path).select(name.alias("file"), "content")
     # part-<task>-<run>-c<number>: both numbers are padded, but may outgrow their places
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint")
     number = F.regexp_extract("file", r"-c(\d+)", 1).cast("bigint")
-    totals = files.mapInArrow(count, "file string, n bigint").select("file", "n", F.shiftleft(task, 24).bitwiseOR(number).alias("place"))
+    n_ids = F.concat(*(F.substring("content", at, 1) for at in range(32, 24, -1)))  # the last number of the head, highest byte first
+    totals = files.select("file", F.conv(F.hex(n_ids), 16, 10).cast("bigint").alias("n"), F.shiftleft(task, 24).bitwiseOR(number).alias("place"))
     # One small row per file, stored so that files are counted once and Spark knows the size when it plans the join.
     before = cut_lineage(running_total(cut_lineage(totals), [], "place", "n", 1 << 32).select("file", "before"))
-    documents = files.mapInArrow(run, "file string, k bigint, within bigint, ids array<int>")
-    return documents.join(before, "file").select(F.col("k").alias(key), (F.col("before") + F.col("within")).alias("start"), "ids")
+    return files.join(before, "file").select("before", "content").mapInArrow(run, "k bigint, start bigint, ids array<int>").withColumnRenamed("k", key)

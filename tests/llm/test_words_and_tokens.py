@@ -87,6 +87,17 @@ def test_token_files_give_back_the_librarys_ids(spark, tmp_path, monkeypatch):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_accented_words_are_encoded_once_whatever_marks_follow():
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_files.WordEncoder(open(model, encoding="utf-8").read())
+    letters = "".join(map(chr, range(0xC0, 0x180)))
+    texts = ["Été, été. (été)", "a×b ÷c é÷, É́t", letters, " ".join(letters), "ß-ÿ", "", "l'été's"]
+    ids, sizes = encoder.encode(texts, 1)
+    own = [[*e.ids, 1] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == sum(own, []) and sizes.tolist() == [len(i) for i in own]
+    assert "été,".encode() not in encoder.known and "été".encode() in encoder.known
+
+
 def test_running_totals_over_stretches(spark):
     rows = [(g, p, p % 7) for g in ("a", None) for p in range(50)]
     got = running_total(spark.createDataFrame(rows, "g string, p long, v long"), ["g"], "p", "v", 8).collect()
