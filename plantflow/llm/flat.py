@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -34,6 +35,17 @@ def groups(texts: list[str], size: int = 500_000) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], *columns: int, size: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text in ``columns``, so that few texts at a time become Python strings."""
+    for batch in batches:
+        if batch.num_rows:
+            length = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy().astype(np.int64) for c in columns)
+            part = np.cumsum(length) // size
+            cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                yield batch.slice(a, b - a)
+
+
 def flatten(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after another, and where each starts (one more entry for the end)."""
     parts = [t.encode("utf-8", "replace") for t in texts]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.common import bounded_sample, cut_lineage
-from plantflow.llm.flat import WORD, flatten, groups, texts_of
+from plantflow.llm.flat import WORD, flatten, groups, small_batches, texts_of
 
 LANGUAGES = ("de", "en", "es", "fr")
 _BUCKETS = 1 << 15
@@ -91,18 +91,16 @@ def identify_languages(
     usual = (np.exp(model) * model).sum(axis=1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch.column(1))
-            for a, b in groups(texts):
-                buckets, owner = trigrams(texts[a:b])
-                size = np.bincount(owner, minlength=b - a)
-                # Neighbouring trigrams overlap: a text counts as at most 100 independent ones.
-                weight = np.minimum(size / 3, 100) / np.maximum(size, 1)
-                of = np.stack([np.bincount(owner, m[buckets], minlength=b - a) * weight for m in model])
-                surprise = (usual[:, None] - of / np.maximum(size * weight, 1e-9))[of.argmax(axis=0), np.arange(b - a)]
-                foreign = (size >= 30) & (surprise > max_surprise)
-                columns = [c.slice(a, b - a) for c in (batch.column(0), batch.column(2), batch.column(3))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(foreign), *map(pa.array, of)], names=["k", "declared", "host", "size", "foreign", *(f"t{i}" for i in range(n))])
+        for batch in small_batches(batches, 1):
+            buckets, owner = trigrams(texts_of(batch.column(1)))
+            size = np.bincount(owner, minlength=batch.num_rows)
+            # Neighbouring trigrams overlap: a text counts as at most 100 independent ones.
+            weight = np.minimum(size / 3, 100) / np.maximum(size, 1)
+            of = np.stack([np.bincount(owner, m[buckets], minlength=batch.num_rows) * weight for m in model])
+            surprise = (usual[:, None] - of / np.maximum(size * weight, 1e-9))[of.argmax(axis=0), np.arange(batch.num_rows)]
+            foreign = (size >= 30) & (surprise > max_surprise)
+            columns = [batch.column(c) for c in (0, 2, 3)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(foreign), *map(pa.array, of)], names=["k", "declared", "host", "size", "foreign", *(f"t{i}" for i in range(n))])
 
     kind = docs.schema[key].dataType.simpleString()
     scored = cut_lineage(rows.mapInArrow(score, f"k {kind}, declared string, host string, size bigint, foreign boolean, {', '.join(f't{i} double' for i in range(n))}"))

@@ -34,13 +34,13 @@ from pyspark.sql import functions as F
 
 from plantflow.llm.bloom import with_possible
 from plantflow.llm.common import cut_lineage
-from plantflow.llm.flat import flatten, groups, mixed, ragged, slice_hashes, texts_of, words
+from plantflow.llm.flat import flatten, mixed, ragged, slice_hashes, small_batches, texts_of, words
 
 SHINGLE = 5
 TUPLES, KEPT = 24, 3
 _SMALL = 32
 _CELLS = 1 << 24  # of the table that tells rare shingles from frequent ones
-_PAIRS = 2_000_000  # looked at together
+_PAIRS = 500_000  # looked at together
 _TOP = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TUPLES, dtype=np.uint64)
 
@@ -144,44 +144,42 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return found if found >= least else 0.0
 
 
+def aligned_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """The first two columns (a, b) of the rows whose texts, the next two columns, align."""
+    for batch in small_batches(batches, 2, 3):
+        left, right = texts_of(batch.column(2)), texts_of(batch.column(3))
+        place = {t: i for i, t in enumerate(dict.fromkeys(left + right))}  # many pairs share a text
+        h, at = word_hashes(list(place))
+        of = lambda t: h[at[place[t]] : at[place[t] + 1]]
+        keep = [aligned_share(of(x), of(y), similarity) > 0 for x, y in zip(left, right)]
+        yield batch.select([0, 1]).filter(pa.array(keep))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts align."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct()
     wanted = with_possible(texts, "k", ids).where("possible").drop("possible")
     joined = pairs.join(wanted.select(F.col("k").alias("a"), F.col("t").alias("ta")), "a").join(wanted.select(F.col("k").alias("b"), F.col("t").alias("tb")), "b")
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = texts_of(batch.column(2)), texts_of(batch.column(3))
-            keep = np.zeros(len(left), bool)
-            for a, b in groups([x + y for x, y in zip(left, right)]):
-                place = {t: i for i, t in enumerate(dict.fromkeys(left[a:b] + right[a:b]))}  # many pairs share a text
-                h, at = word_hashes(list(place))
-                for x in range(a, b):
-                    i, j = place[left[x]], place[right[x]]
-                    keep[x] = aligned_share(h[at[i] : at[i + 1]], h[at[j] : at[j + 1]], similarity) > 0
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
     kind = pairs.schema["a"].dataType.simpleString()
-    return joined.select("a", "b", "ta", "tb").mapInArrow(align, f"a {kind}, b {kind}")
+    return joined.select("a", "b", "ta", "tb").mapInArrow(lambda batches: aligned_pairs(batches, similarity), f"a {kind}, b {kind}")
 
 
 def _frequencies(wanted: DataFrame) -> np.ndarray:
-    """How many texts have a shingle, or more, by its hash modulo the table's size."""
+    """How often a shingle occurs in the texts, by its hash modulo the table's size: 0 if once, 16 more for each doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = texts_of(batch.column(0))
-            for a, b in groups(part):
-                h, starts = shingles(part[a:b])
-                h = _by_occurrence(h, np.repeat(np.arange(b - a), np.diff(starts)))
-                at, n = np.unique(h % np.uint64(_CELLS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(n)], names=["cell", "n"])
-
-    cells = wanted.select("t").mapInArrow(count, "cell bigint, n bigint")
-    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()  # at most _CELLS rows
-    table = np.ones(_CELLS, np.uint16)
-    table[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), 65535)
+        for batch in small_batches(batches, 0):
+            h, starts = shingles(texts_of(batch.column(0)))
+            h = _by_occurrence(h, np.repeat(np.arange(batch.num_rows), np.diff(starts)))
+            at, n = np.unique(h % np.uint64(_CELLS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(n)], names=["cell", "n"])
+
+    cells = wanted.select("t").mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    level = F.least(F.floor(16 * F.log2("n")), F.lit(255)) - 128  # fits a byte
+    cells = cells.select("cell", level.cast("tinyint").alias("level")).toArrow()  # at most _CELLS rows
+    table = np.zeros(_CELLS, np.uint8)
+    table[cells["cell"].to_numpy()] = cells["level"].to_numpy().astype(np.int16) + 128
     return table
 
 
@@ -215,24 +213,22 @@ def _pairs_by_rare_shingles(texts: DataFrame, members: DataFrame, similarity: fl
     table, kind = _frequencies(wanted), texts.schema["k"].dataType.simpleString()
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = texts_of(batch.column(2))
-            for a, b in groups(part):
-                h, starts = shingles(part[a:b])
-                size = np.diff(starts)
-                owner = np.repeat(np.arange(b - a), size)
-                h = _by_occurrence(h, owner)
-                often = table[(h % np.uint64(_CELLS)).astype(np.int64)]
-                order = np.lexsort((h, often, owner))
-                n = size[owner]
-                left = n - (np.arange(len(h)) - starts[:-1][owner])  # this shingle and all more frequent ones
-                top = np.floor((1 + similarity) / similarity * left - n + 1e-6).astype(np.int64)
-                near = (top >= similarity * n - 1e-6) & (often[order] > 1)  # a shingle of one text makes no pair
-                rows = pa.array(a + owner[near])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h[order][near].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[near]), pa.array(top[near])],
-                    names=["shingle", "k", "c", "n", "top"],
-                )
+        for batch in small_batches(batches, 2):
+            h, starts = shingles(texts_of(batch.column(2)))
+            size = np.diff(starts)
+            owner = np.repeat(np.arange(batch.num_rows), size)
+            h = _by_occurrence(h, owner)
+            often = table[(h % np.uint64(_CELLS)).astype(np.int64)]
+            order = np.lexsort((h, often, owner))
+            n = size[owner]
+            left = n - (np.arange(len(h)) - starts[:-1][owner])  # this shingle and all more frequent ones
+            top = np.floor((1 + similarity) / similarity * left - n + 1e-6).astype(np.int64)
+            near = (top >= similarity * n - 1e-6) & (often[order] > 0)  # a shingle of one text makes no pair
+            rows = pa.array(owner[near])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(h[order][near].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[near]), pa.array(top[near])],
+                names=["shingle", "k", "c", "n", "top"],
+            )
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def across(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -296,12 +292,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     kind = docs.schema[key].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch.column(1))
-            for a, b in groups(texts):
-                keys = order_sketches(texts[a:b])
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * TUPLES, pa.int32()), pa.array(keys.reshape(-1)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), lists], names=["k", "digest", "keys"])
+        for batch in small_batches(batches, 1):
+            keys = order_sketches(texts_of(batch.column(1)))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * TUPLES, pa.int32()), pa.array(keys.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), lists], names=["k", "digest", "keys"])
 
     texts = docs.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     digest = F.unhex(F.md5(F.col("t")))

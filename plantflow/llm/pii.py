@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.common import share_of
-from plantflow.llm.flat import texts_of
+from plantflow.llm.flat import small_batches, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
@@ -274,7 +274,7 @@ def personal_data(docs: DataFrame, field: SpanField, key: str = "doc_id", text:
     rows = lambda spans: [{"kind": k, "start": a, "end": b} for a, b, k in spans]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found = [find_spans(t, field) for t in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([rows(f[i]) for f in found], span) for i in (0, 1))], names=[key, "certain", "spans"])
 
@@ -297,7 +297,7 @@ def mask_personal_data(docs: DataFrame, field: SpanField, text: str = "text") ->
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, at):
             new = [None if t is None else mask(t, find_spans(t, field)[1]) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, text, pa.array(new, pa.string()))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from plantflow.llm.flat import flatten, groups, ragged, slice_ids, texts_of
+from plantflow.llm.flat import flatten, ragged, slice_ids, small_batches, texts_of
 
 _SPACE = "▁"
 _NONE = np.int32(2**31 - 1)
@@ -178,13 +178,11 @@ def tokenise(docs: DataFrame, model_path: str, key: str = "doc_id", text: str =
     table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch.column(1))
-            for a, b in groups(texts):
-                ids, starts = encode(table.value, texts[a:b])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)), pa.array(decode(table.value, ids, starts), pa.string())],
-                    names=[key, "ids", "decoded"],
-                )
+        for batch in small_batches(batches, 1):
+            ids, starts = encode(table.value, texts_of(batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)), pa.array(decode(table.value, ids, starts), pa.string())],
+                names=[key, "ids", "decoded"],
+            )
 
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, decoded string")

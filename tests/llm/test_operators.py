@@ -6,15 +6,18 @@ All personal data, insults and URLs below are invented for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from plantflow.llm import fingerprints, language_id, mixing, near_dedup, pii, quality_classifier, quality_rules, tokenizer, toxicity, url_filter
 from plantflow.llm.common import without
+from plantflow.llm.flat import small_batches
 from plantflow.llm.queries import URL_RULES, piece_model
 from plantflow.llm.text_statistics import text_statistics
 
@@ -132,6 +135,29 @@ def test_many_near_copies_of_one_text_form_one_class(spark):
     assert near_dedup.near_duplicates(_docs(spark, copies)).select("class_id").distinct().count() == 1
 
 
+def test_texts_of_pairs_are_aligned_few_at_a_time():
+    """A big batch of pairs of made-up texts takes little more memory than a small one."""
+    n, text = 6000, "one two three four " * 200
+    texts = [pa.array([f"{text}{side} {i}" for i in range(n)]) for side in ("left", "right")]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(range(n)), *texts], names=["a", "b", "ta", "tb"])
+    tracemalloc.start()
+    try:
+        found = sum(b.num_rows for b in near_dedup.aligned_pairs(iter([batch]), 0.8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == n
+    assert peak < batch.nbytes
+
+
+def test_small_batches_keep_all_rows_in_order():
+    texts = ["", None, "abc" * 30, "é" * 40, "x", "y" * 500, "", "z"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts)], names=["k", "t"])
+    parts = list(small_batches(iter([batch, batch.slice(0, 0)]), 1, size=100))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert len(parts) == 3
+
+
 def test_near_duplicates_among_many_texts_with_one_long_passage(spark):
     passage = _words(1, 265)  # makes all texts 0.77 alike; ten more common words make 0.82
     texts = [f"{passage} {_words(1000 + i // 2, 10)} {_words(2000 + i, 29)}" for i in range(400)]
